@@ -8,8 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiltgraph.operators import clean, graph, quality, rankings, validate
-from quiltgraph.params import EDGE_COLUMNS, NODE_COLUMNS
+from quiltgraph.functions.literals import typed_columns
+from quiltgraph.operators import (clean, components, duplicates, extract, graph, growth, overlap,
+                                  quality, rankings, validate)
+from quiltgraph.params import DAY, EDGE_COLUMNS, NODE_COLUMNS, YEAR
 from quiltgraph.plans import inputs
 from quiltgraph.sources.tables import write_and_reload
 
@@ -213,3 +215,224 @@ def approx_top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct letters per merged layer."""
     return rankings.approx_distinct_letters(inputs.merged_edges(spark, data_dir))
+
+
+# --- duplicates ---------------------------------------------------------------------------
+
+def find_duplicates_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same sender, recipient and day in two or more layers, with places."""
+    return duplicates.find_duplicates(inputs.clean_edges(spark, data_dir), DAY, with_places=True)
+
+
+def find_duplicates_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same sender, recipient and year (year-only dates) in two or more layers."""
+    return duplicates.find_duplicates(inputs.clean_edges(spark, data_dir), YEAR)
+
+
+def find_duplicates_same_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Same sender, recipient and day, repeats inside one source included."""
+    return duplicates.find_duplicates(inputs.clean_edges(spark, data_dir), DAY, same_sources=True)
+
+
+def duplicate_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate record pairs per pair of layers, at day and year precision."""
+    return duplicates.duplicate_pairs(inputs.clean_edges(spark, data_dir))
+
+
+def duplicate_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total candidate record pairs at day and year precision."""
+    return duplicates.duplicate_total(inputs.clean_edges(spark, data_dir))
+
+
+def duplicate_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the candidate groups with reviewer verdicts."""
+    return duplicates.duplicate_rule_precision(inputs.clean_edges(spark, data_dir),
+                                               inputs.pair_reviews(spark, data_dir))
+
+
+# --- overlap ------------------------------------------------------------------------------
+
+def shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed correspondent pairs shared by two short labels."""
+    return overlap.shared_pairs(inputs.clean_edges(spark, data_dir))
+
+
+def shared_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated letters shared by two short labels (bound over all layers)."""
+    return overlap.shared_edges(inputs.clean_edges(spark, data_dir))
+
+
+def shared_edges_pair_bound(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated letters shared by two short labels (bound over the two layers)."""
+    return overlap.shared_edges(inputs.clean_edges(spark, data_dir), bound="pair")
+
+
+def overlap_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total estimated letters shared between different sources."""
+    return overlap.overlap_total(shared_edges(spark, data_dir))
+
+
+def overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dense lower-triangular overlap matrices in the report's layer order."""
+    edges_clean = inputs.clean_edges(spark, data_dir)
+    order = overlap.report_layer_order(quality.layer_summary(edges_clean, inputs.nodes(spark, data_dir)))
+    return overlap.lower_triangle(order, overlap.shared_pairs(edges_clean), "pairs").unionByName(
+        overlap.lower_triangle(order, overlap.shared_edges(edges_clean), "letters"))
+
+
+def layer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per node source label: members and exclusive members."""
+    return overlap.layer_membership(inputs.nodes(spark, data_dir))
+
+
+def layer_similarity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared node rows and Jaccard similarity per pair of labels."""
+    return overlap.layer_similarity(inputs.nodes(spark, data_dir))
+
+
+def layer_containment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of one label's node rows that also list another."""
+    return overlap.layer_containment(inputs.nodes(spark, data_dir))
+
+
+def layer_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symmetric shared-row matrix with exclusive rows on the diagonal."""
+    return overlap.layer_flow_matrix(inputs.nodes(spark, data_dir))
+
+
+# --- growth -------------------------------------------------------------------------------
+
+def _growth_inputs(spark: SparkSession, data_dir: str):
+    edges_clean = inputs.clean_edges(spark, data_dir)
+    return edges_clean, graph.multilayer_nodes(graph.multilayer_edges(edges_clean))
+
+
+def growth_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per multilayer sender: recipients over all layers against its primary layer."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.growth(e, "out", ml)
+
+
+def growth_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per multilayer recipient: senders over all layers against its primary layer."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.growth(e, "in", ml)
+
+
+def growth_curve_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per multilayer sender: recipients as its layers are added, largest first."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.growth_curve(e, "out", ml)
+
+
+def growth_curve_in(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per multilayer recipient: senders as its layers are added, largest first."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.growth_curve(e, "in", ml)
+
+
+def actors_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multilayer actors per number of layers and direction."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.actors_by_layer_count(growth.both_directions(e, ml))
+
+
+def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles of growth for high-degree multilayer actors."""
+    e = inputs.clean_edges(spark, data_dir)
+    g = graph.multilayer_edges(e)
+    bands = graph.split_multilayer_by_degree(graph.multilayer_nodes(g), graph.node_degrees(g))
+    high = bands.filter(F.col("band") == "high").select("node")
+    return growth.growth_quantiles(growth.both_directions(e, high))
+
+
+def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of growth over all multilayer actors."""
+    e, ml = _growth_inputs(spark, data_dir)
+    return growth.approx_growth_quantiles(growth.both_directions(e, ml))
+
+
+# --- components ---------------------------------------------------------------------------
+
+def actor_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected components of the combined correspondence network."""
+    return components.actor_components(inputs.multilayer_graph(spark, data_dir))
+
+
+def components_per_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nodes, components and largest component per source and combined."""
+    return components.components_per_layer(inputs.multilayer_graph(spark, data_dir))
+
+
+def component_merge_by_combining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per combined component: source fragments and sources it joins."""
+    return components.component_merge_by_combining(inputs.multilayer_graph(spark, data_dir))
+
+
+# --- extraction from the catalogue graph --------------------------------------------------
+
+def list_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sources with metadata records and an English label; written as a table."""
+    return write_and_reload(spark, extract.list_sources(inputs.triples(spark, data_dir)),
+                            "list_sources")
+
+
+def letters_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct letters per merged English source label."""
+    return extract.letters_per_source(inputs.triples(spark, data_dir))
+
+
+def actors_per_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct canonical actors per merged English source label."""
+    return extract.actors_per_source(inputs.triples(spark, data_dir))
+
+
+def source_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters and actors per merged source label; written as a table."""
+    t = inputs.triples(spark, data_dir)
+    totals = extract.source_totals(extract.letters_per_source(t), extract.actors_per_source(t))
+    return write_and_reload(spark, totals, "source_totals").orderBy(F.desc("letters"),
+                                                                     F.asc("datasource"))
+
+
+def extract_edge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge table of every listed source, each extracted once; written as the edge snapshot."""
+    t = inputs.triples(spark, data_dir)
+    listed = extract.list_sources(t).select(F.col("datasource").alias("src")).distinct()
+    return write_and_reload(spark, extract.extract_edges(t, listed), "edge_snapshot")
+
+
+def extract_source_edges_for(spark: SparkSession, data_dir: str, source_iri: str) -> DataFrame:
+    """The edge table of one source IRI."""
+    t = inputs.triples(spark, data_dir)
+    one = spark.range(1).select(F.lit(source_iri).alias("src"))
+    return extract.extract_edges(t, one)
+
+
+def extract_source_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The edge table of the source ``http://corr.example/source/s07``."""
+    return extract_source_edges_for(spark, data_dir, "http://corr.example/source/s07")
+
+
+def extract_actor_bios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical actor: name, type, life years, places and English occupations."""
+    return extract.extract_actor_bios(inputs.triples(spark, data_dir))
+
+
+def extract_actor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per canonical actor: stored counts, floruit, gender, source labels and links."""
+    return extract.extract_actor_profiles(inputs.triples(spark, data_dir))
+
+
+def extract_node_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Biographies joined with profiles; written as the node snapshot."""
+    t = inputs.triples(spark, data_dir)
+    nodes = extract.extract_nodes(extract.extract_actor_bios(t), extract.extract_actor_profiles(t))
+    return write_and_reload(spark, nodes, "node_snapshot")
+
+
+def type_literals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every triple with its object typed by its datatype."""
+    t = inputs.triples(spark, data_dir)
+    typed = typed_columns(F.col("o"), F.col("datatype"))
+    return t.select("s", "p", "o", "lang", "datatype", *[c.alias(n) for n, c in typed.items()])
