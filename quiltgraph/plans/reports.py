@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltgraph.functions.literals import typed_columns
-from quiltgraph.operators import (clean, components, duplicates, extract, graph, growth, overlap,
-                                  quality, rankings, validate)
+from quiltgraph.operators import (clean, components, duplicates, extract, graph, growth, matcher,
+                                  overlap, quality, rankings, validate)
 from quiltgraph.params import DAY, EDGE_COLUMNS, NODE_COLUMNS, YEAR
 from quiltgraph.plans import inputs
+from quiltgraph.session import new_output_dir
 from quiltgraph.sources.tables import write_and_reload
 
 NODE_KEY_COLS = ["person", "out_degree", "in_degree", "num_correspondences", "floruit"]
@@ -436,3 +437,20 @@ def type_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     t = inputs.triples(spark, data_dir)
     typed = typed_columns(F.col("o"), F.col("datatype"))
     return t.select("s", "p", "o", "lang", "datatype", *[c.alias(n) for n, c in typed.items()])
+
+
+# --- learned duplicate matching -----------------------------------------------------------
+
+def score_duplicate_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewed pairs with a cross-fitted same-letter probability."""
+    labelled = matcher.labelled_pairs(inputs.clean_edges(spark, data_dir),
+                                      inputs.pair_reviews(spark, data_dir))
+    return matcher.cross_fitted_scores(labelled)
+
+
+def train_duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the matcher on all reviewed pairs, save it, and report held-out quality per fold."""
+    labelled = matcher.labelled_pairs(inputs.clean_edges(spark, data_dir),
+                                      inputs.pair_reviews(spark, data_dir))
+    matcher.train(labelled).write().save(new_output_dir(spark, "duplicate_matcher"))
+    return matcher.fold_report(labelled)
