@@ -31,7 +31,7 @@ raw text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiltgraph.functions.text import ANY, DIGIT, NON_WORD, WS_CLASS, ascii_digits, strip_unicode
@@ -70,49 +70,72 @@ def _day_first(year: Column, month: Column, day: Column) -> Column:
 
 
 def date_rules(raw: Column) -> Column:
-    """Struct ``(date_type, date)`` for a raw free-text date column (see the module rules)."""
+    """Struct ``(date_type, date)`` for a raw free-text date column (see the module rules).
+
+    A single expression, convenient on small data; ``with_date_rules`` is the staged form that
+    evaluates every regular expression at most once per row.
+    """
     w = strip_unicode(raw)
     w2 = F.regexp_replace(w, " 00:00:00", "")
+    return _outputs(_rule_index(raw, w, w2), w, w2)
 
-    r4_a, r4_b = F.regexp_extract(w, RX_RANGE4, 1), F.regexp_extract(w, RX_RANGE4, 2)
-    r2_a, r2_b = F.regexp_extract(w, RX_RANGE2, 1), F.regexp_extract(w, RX_RANGE2, 2)
-    end2 = F.concat(F.substring(r2_a, 1, 2), r2_b)
 
-    ymd = [F.regexp_extract(w2, RX_YMD, i) for i in range(1, 6)]
-    y, sep1, mo, sep2, dy = ymd
+def _rule_index(raw: Column, w: Column, w2: Column) -> Column:
+    """Number of the first matching rule (1-12), tested in order and lazily."""
+    y, sep1, mo, sep2, dy = [F.regexp_extract(w2, RX_YMD, i) for i in range(1, 6)]
     ymd_valid = ((sep1 == sep2) & sep1.rlike(f"^{FULL_DATE_SEPARATORS}$")
                  & _valid_day(y, mo, dy))
-    dmy = [F.regexp_extract(w2, RX_DMY, i) for i in range(1, 4)]
-    dd, mm, yy = dmy
-    dmy_valid = _valid_day(yy, mm, dd)
-
-    def out(kind: str, text: Column) -> Column:
-        return F.struct(F.lit(kind).alias("date_type"), text.alias("date"))
-
-    return (
-        F.when(raw.isNull(), F.struct(F.lit(None).cast("string").alias("date_type"),
-                                      F.lit(None).cast("string").alias("date")))
-        .when(~w.rlike(DIGIT), out(OTHER, w))
-        .when(w.rlike(RX_YEAR), out(YEAR, w))
-        .when(w.rlike(RX_BRACKET), out(YEAR, F.regexp_extract(w, f"({D4})", 1)))
-        .when(w.rlike(RX_SA), out(YEAR, F.substring(w, 1, 4)))
-        .when(w.rlike(RX_RANGE4), out(RANGE, F.concat_ws("-", _number_text(r4_a),
-                                                          _number_text(r4_b))))
-        .when(w.rlike(RX_RANGE2), out(RANGE, F.concat_ws("-", _number_text(r2_a),
-                                                          _number_text(end2))))
-        .when(w2.rlike(RX_YMD) & ymd_valid, out(DAY, _day_first(y, mo, dy)))
-        .when(w2.rlike(RX_YMD) & w2.rlike(FULL_DATE_SEPARATORS), out(YEAR, F.substring(w2, 1, 4)))
-        .when(w2.rlike(RX_DMY) & dmy_valid, out(DAY, _day_first(yy, mm, dd)))
-        .when(w2.rlike(RX_DMY), out(YEAR, w2))
-        .otherwise(out(OTHER, w2))
-    )
-
-
-def date_type(raw: Column) -> Column:
-    """Precision class of a raw date: YYYY, YYYY-YYYY, YYYY.MM.DD, OTHER, or null."""
-    return date_rules(raw).getField("date_type")
-
-
-def normalized_date(raw: Column) -> Column:
-    """Canonical text of a raw date, so equal dates from different sources compare equal."""
-    return date_rules(raw).getField("date")
+    dd, mm, yy = [F.regexp_extract(w2, RX_DMY, i) for i in range(1, 4)]
+    return (F.when(raw.isNull(), 1)
+            .when(~w.rlike(DIGIT), 2)
+            .when(w.rlike(RX_YEAR), 3)
+            .when(w.rlike(RX_BRACKET), 4)
+            .when(w.rlike(RX_SA), 5)
+            .when(w.rlike(RX_RANGE4), 6)
+            .when(w.rlike(RX_RANGE2), 7)
+            .when(w2.rlike(RX_YMD) & ymd_valid, 8)
+            .when(w2.rlike(RX_YMD) & w2.rlike(FULL_DATE_SEPARATORS), 9)
+            .when(w2.rlike(RX_DMY) & _valid_day(yy, mm, dd), 10)
+            .when(w2.rlike(RX_DMY), 11)
+            .otherwise(12))
+
+
+def _outputs(rule: Column, w: Column, w2: Column) -> Column:
+    """Struct ``(date_type, date)`` for a rule number; extractions run only in their branch."""
+    r4_a, r4_b = F.regexp_extract(w, RX_RANGE4, 1), F.regexp_extract(w, RX_RANGE4, 2)
+    r2_a, r2_b = F.regexp_extract(w, RX_RANGE2, 1), F.regexp_extract(w, RX_RANGE2, 2)
+    end2 = F.concat(F.substring(r2_a, 1, 2), r2_b)
+    y, mo, dy = (F.regexp_extract(w2, RX_YMD, i) for i in (1, 3, 5))
+    dd, mm, yy = (F.regexp_extract(w2, RX_DMY, i) for i in range(1, 4))
+    kind = (F.when(rule == 1, F.lit(None).cast("string"))
+            .when(rule.isin(2, 12), F.lit(OTHER))
+            .when(rule.isin(3, 4, 5, 9, 11), F.lit(YEAR))
+            .when(rule.isin(6, 7), F.lit(RANGE))
+            .otherwise(F.lit(DAY)))
+    text = (F.when(rule == 1, F.lit(None).cast("string"))
+            .when(rule.isin(2, 3), w)
+            .when(rule == 4, F.regexp_extract(w, f"({D4})", 1))
+            .when(rule == 5, F.substring(w, 1, 4))
+            .when(rule == 6, F.concat_ws("-", _number_text(r4_a), _number_text(r4_b)))
+            .when(rule == 7, F.concat_ws("-", _number_text(r2_a), _number_text(end2)))
+            .when(rule == 8, _day_first(y, mo, dy))
+            .when(rule == 9, F.substring(w2, 1, 4))
+            .when(rule == 10, _day_first(yy, mm, dd))
+            .otherwise(w2))
+    return F.struct(kind.alias("date_type"), text.alias("date"))
+
+
+def with_date_rules(df: DataFrame, raw: str = "date", type_col: str = "date_type",
+                    text_col: str = "_date_text") -> DataFrame:
+    """Add the precision class and canonical text of ``raw`` as two columns.
+
+    The stripped text, its time-less form and the rule number are separate projections, so
+    each is computed once per row; the outputs come from a one-row generator, so a later filter
+    on the class is not pushed beneath it and evaluated a second time.
+    """
+    staged = df.withColumn("_dr_w", strip_unicode(F.col(raw)))
+    staged = staged.withColumn("_dr_w2", F.regexp_replace(F.col("_dr_w"), " 00:00:00", ""))
+    staged = staged.withColumn("_dr_rule", _rule_index(F.col(raw), F.col("_dr_w"), F.col("_dr_w2")))
+    out = _outputs(F.col("_dr_rule"), F.col("_dr_w"), F.col("_dr_w2"))
+    generated = staged.select("*", F.inline(F.array(out)).alias(type_col, text_col))
+    return generated.drop("_dr_w", "_dr_w2", "_dr_rule")

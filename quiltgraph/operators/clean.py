@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiltgraph.functions.dates import date_rules
+from quiltgraph.functions.dates import with_date_rules
 from quiltgraph.functions.text import split_list
 from quiltgraph.params import (DEFAULT_LINKS, DEFAULT_SENTINELS, EDGE_COLUMNS, LinkFamilies,
                                Sentinels)
@@ -85,12 +85,14 @@ def label_layers(edges: DataFrame, source_labels: DataFrame) -> DataFrame:
 
 def classify_dates(edges: DataFrame) -> DataFrame:
     """Add ``date_type``, the precision class of each raw date."""
-    return edges.withColumn("date_type", date_rules(F.col("date")).getField("date_type"))
+    return with_date_rules(edges).drop("_date_text")
 
 
 def normalize_dates(edges: DataFrame) -> DataFrame:
     """Rewrite ``date`` into its canonical text."""
-    return edges.withColumn("date", date_rules(F.col("date")).getField("date"))
+    cols = edges.columns
+    out = with_date_rules(edges, type_col="_date_type")
+    return out.select(*[F.col("_date_text").alias(c) if c == "date" else F.col(c) for c in cols])
 
 
 def clean_edges(edges: DataFrame, source_labels: DataFrame,
@@ -101,11 +103,11 @@ def clean_edges(edges: DataFrame, source_labels: DataFrame,
     struct, evaluated once per row.
     """
     labelled = label_layers(null_sentinels(edges, sentinels), source_labels)
-    with_rules = labelled.withColumn("_date_rules", date_rules(F.col("date")))
+    with_rules = with_date_rules(labelled)
     cols = [c for c in EDGE_COLUMNS if c in edges.columns]
     return with_rules.select(
-        *[F.col("_date_rules.date").alias("date") if c == "date" else F.col(c) for c in cols],
-        "short_sources", F.col("_date_rules.date_type").alias("date_type"))
+        *[F.col("_date_text").alias("date") if c == "date" else F.col(c) for c in cols],
+        "short_sources", "date_type")
 
 
 def split_lists(nodes: DataFrame) -> DataFrame:

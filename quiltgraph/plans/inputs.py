@@ -45,6 +45,15 @@ def clean_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.clean_edges(edges(spark, data_dir), source_labels(spark, data_dir))
 
 
+def labelled_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned edges without the date rules: merged layers, short labels, nulled sentinels.
+
+    Reports that never read dates start here, so they skip the date rules entirely.
+    """
+    return clean.label_layers(clean.null_sentinels(edges(spark, data_dir)),
+                              source_labels(spark, data_dir))
+
+
 def merged_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.merge_layers(edges(spark, data_dir), source_labels(spark, data_dir))
 
@@ -54,4 +63,4 @@ def clean_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multilayer_graph(spark: SparkSession, data_dir: str) -> DataFrame:
-    return graph.multilayer_edges(clean_edges(spark, data_dir))
+    return graph.multilayer_edges(labelled_edges(spark, data_dir))

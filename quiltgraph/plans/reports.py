@@ -93,12 +93,15 @@ def validate_node_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per merged layer: short label, distinct letters, node rows listing it."""
-    return quality.layer_summary(inputs.clean_edges(spark, data_dir), inputs.nodes(spark, data_dir))
+    return quality.layer_summary(inputs.labelled_edges(spark, data_dir), inputs.nodes(spark, data_dir))
 
 
 def edge_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Filled share of date, language and places per short label."""
-    return quality.edge_completeness(inputs.clean_edges(spark, data_dir))
+    """Filled share of date, language and places per short label.
+
+    A canonical date is null exactly when the raw date is, so the raw column is counted.
+    """
+    return quality.edge_completeness(inputs.labelled_edges(spark, data_dir))
 
 
 def date_precision(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,17 +258,17 @@ def duplicate_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed correspondent pairs shared by two short labels."""
-    return overlap.shared_pairs(inputs.clean_edges(spark, data_dir))
+    return overlap.shared_pairs(inputs.labelled_edges(spark, data_dir))
 
 
 def shared_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated letters shared by two short labels (bound over all layers)."""
-    return overlap.shared_edges(inputs.clean_edges(spark, data_dir))
+    return overlap.shared_edges(inputs.labelled_edges(spark, data_dir))
 
 
 def shared_edges_pair_bound(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated letters shared by two short labels (bound over the two layers)."""
-    return overlap.shared_edges(inputs.clean_edges(spark, data_dir), bound="pair")
+    return overlap.shared_edges(inputs.labelled_edges(spark, data_dir), bound="pair")
 
 
 def overlap_total(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,7 +278,7 @@ def overlap_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense lower-triangular overlap matrices in the report's layer order."""
-    edges_clean = inputs.clean_edges(spark, data_dir)
+    edges_clean = inputs.labelled_edges(spark, data_dir)
     order = overlap.report_layer_order(quality.layer_summary(edges_clean, inputs.nodes(spark, data_dir)))
     return overlap.lower_triangle(order, overlap.shared_pairs(edges_clean), "pairs").unionByName(
         overlap.lower_triangle(order, overlap.shared_edges(edges_clean), "letters"))
@@ -304,7 +307,7 @@ def layer_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- growth -------------------------------------------------------------------------------
 
 def _growth_inputs(spark: SparkSession, data_dir: str):
-    edges_clean = inputs.clean_edges(spark, data_dir)
+    edges_clean = inputs.labelled_edges(spark, data_dir)
     return edges_clean, graph.multilayer_nodes(graph.multilayer_edges(edges_clean))
 
 
@@ -340,7 +343,7 @@ def actors_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of growth for high-degree multilayer actors."""
-    e = inputs.clean_edges(spark, data_dir)
+    e = inputs.labelled_edges(spark, data_dir)
     g = graph.multilayer_edges(e)
     bands = graph.split_multilayer_by_degree(graph.multilayer_nodes(g), graph.node_degrees(g))
     high = bands.filter(F.col("band") == "high").select("node")

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quiltgraph.functions.dates import date_rules
+from quiltgraph.functions.dates import date_rules, with_date_rules
 
 # Hand-worked (raw date, class, canonical text) cases.
 CASES = [
@@ -91,16 +91,19 @@ def brute_force(raw):
     return "OTHER", w2
 
 
-def _apply(spark, values):
+def _apply(spark, values, staged=False):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, raw string")
-    out = df.select("i", date_rules(F.col("raw")).alias("r")).select(
-        "i", "r.date_type", "r.date").collect()
-    by_i = {r["i"]: (r["date_type"], r["date"]) for r in out}
+    if staged:
+        out = with_date_rules(df, "raw").select("i", "date_type", F.col("_date_text").alias("date"))
+    else:
+        out = df.select("i", date_rules(F.col("raw")).alias("r")).select("i", "r.date_type", "r.date")
+    by_i = {r["i"]: (r["date_type"], r["date"]) for r in out.collect()}
     return [by_i[i] for i in range(len(values))]
 
 
-def test_hand_cases(spark):
-    got = _apply(spark, [c[0] for c in CASES])
+@pytest.mark.parametrize("staged", [False, True])
+def test_hand_cases(spark, staged):
+    got = _apply(spark, [c[0] for c in CASES], staged)
     for (raw, kind, text), (gk, gt) in zip(CASES, got):
         assert (gk, gt) == (kind, text), raw
 
@@ -110,11 +113,12 @@ def test_brute_force_agrees_on_hand_cases():
         assert brute_force(raw) == (kind, text), raw
 
 
+@pytest.mark.parametrize("staged", [False, True])
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_every_stored_date(spark, data_root, folder):
+def test_every_stored_date(spark, data_root, folder, staged):
     path = os.path.join(data_root, folder, "letter_rows.parquet")
     values = sorted({v for v in pq.read_table(path, columns=["date"]).column("date").to_pylist()
                      if v is not None})
-    got = _apply(spark, values)
+    got = _apply(spark, values, staged)
     bad = [(v, g, brute_force(v)) for v, g in zip(values, got) if g != brute_force(v)]
     assert not bad, bad[:10]
