@@ -33,7 +33,7 @@ def _misra_gries(capacity: int):
             if len(counters) > capacity:
                 cut = sorted(counters.values(), reverse=True)[capacity]
                 counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"key": list(counters.keys()),
+        yield pd.DataFrame({"key": pd.Series(list(counters.keys()), dtype=object),
                             "est": pd.Series(list(counters.values()), dtype="int64")})
     return summarise
 
