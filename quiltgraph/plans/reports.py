@@ -408,9 +408,7 @@ def extract_edge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_source_edges_for(spark: SparkSession, data_dir: str, source_iri: str) -> DataFrame:
     """The edge table of one source IRI."""
-    t = inputs.triples(spark, data_dir)
-    one = spark.range(1).select(F.lit(source_iri).alias("src"))
-    return extract.extract_edges(t, one)
+    return extract.extract_edges(inputs.triples(spark, data_dir), source_iri=source_iri)
 
 
 def extract_source_edges(spark: SparkSession, data_dir: str) -> DataFrame:
