@@ -62,43 +62,48 @@ def find_duplicates(edges_clean: DataFrame, date_class: str = DAY, same_sources:
     return g.select(*GROUP_KEY, "layers", "n_edges", "n_layers")
 
 
-def _layer_counts(edges_clean: DataFrame, precision: str) -> DataFrame:
-    rows = candidate_rows(edges_clean, PRECISION_CLASS[precision])
-    return (rows.groupBy("_gid", "datasource")
-            .agg(F.count(F.lit(1)).alias("n"))
-            .withColumn("precision", F.lit(precision)))
+def _precision_rows(edges_clean: DataFrame, precisions) -> DataFrame:
+    """Rows of the kept groups of every precision in one pass, tagged with their precision."""
+    tag = F.when(F.col("date_type") == DAY, F.lit("day")).when(F.col("date_type") == YEAR,
+                                                               F.lit("year"))
+    rows = (edges_clean.select("*", tag.alias("precision"))
+            .filter(F.col("precision").isin(*precisions))
+            .select("precision", *GROUP_KEY, "evt", "datasource",
+                    F.struct("precision", *GROUP_KEY).alias("_gid")))
+    stats = (rows.groupBy(F.col("_gid").alias("_kept"))
+             .agg(F.count(F.lit(1)).alias("n_edges"),
+                  F.count_distinct("datasource").alias("n_layers"))
+             .filter((F.col("n_edges") >= 2) & (F.col("n_layers") >= 2)))
+    return rows.join(stats, rows["_gid"] == stats["_kept"], "inner").drop("_kept")
 
 
 def duplicate_pairs(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
     """Record pairs within candidate groups, per (precision, layer_a <= layer_b)."""
-    out = None
-    for p in precisions:
-        c = _layer_counts(edges_clean, p)
-        a, b = c.alias("a"), c.alias("b")
-        pairs = (a.join(b, (F.col("a._gid") == F.col("b._gid"))
-                        & (F.col("a.datasource") <= F.col("b.datasource")), "inner")
-                 .select(F.col("a.precision").alias("precision"),
-                         F.col("a.datasource").alias("layer_a"),
-                         F.col("b.datasource").alias("layer_b"),
-                         F.when(F.col("a.datasource") == F.col("b.datasource"),
-                                F.col("a.n") * (F.col("a.n") - 1) / 2)
-                          .otherwise(F.col("a.n") * F.col("b.n")).cast("bigint").alias("pairs")))
-        agg = (pairs.groupBy("precision", "layer_a", "layer_b")
-               .agg(F.sum("pairs").alias("n_pairs")).filter(F.col("n_pairs") > 0))
-        out = agg if out is None else out.unionByName(agg)
-    return out
+    c = (_precision_rows(edges_clean, precisions).groupBy("precision", "_gid", "datasource")
+         .agg(F.count(F.lit(1)).alias("n")))
+    a, b = c.alias("a"), c.alias("b")
+    pairs = (a.join(b, (F.col("a._gid") == F.col("b._gid"))
+                    & (F.col("a.datasource") <= F.col("b.datasource")), "inner")
+             .select(F.col("a.precision").alias("precision"),
+                     F.col("a.datasource").alias("layer_a"),
+                     F.col("b.datasource").alias("layer_b"),
+                     F.when(F.col("a.datasource") == F.col("b.datasource"),
+                            F.col("a.n") * (F.col("a.n") - 1) / 2)
+                      .otherwise(F.col("a.n") * F.col("b.n")).cast("bigint").alias("pairs")))
+    return (pairs.groupBy("precision", "layer_a", "layer_b")
+            .agg(F.sum("pairs").alias("n_pairs")).filter(F.col("n_pairs") > 0))
 
 
 def duplicate_total(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
     """Exactly one row per precision: total candidate pairs, 0 when there is no group."""
-    out = None
-    for p in precisions:
-        groups = find_duplicates(edges_clean, PRECISION_CLASS[p])
-        tot = groups.agg(F.coalesce(F.sum(F.col("n_edges") * (F.col("n_edges") - 1) / 2)
-                                    .cast("bigint"), F.lit(0).cast("bigint")).alias("pairs"))
-        tot = tot.select(F.lit(p).alias("precision"), "pairs")
-        out = tot if out is None else out.unionByName(tot)
-    return out
+    groups = _precision_rows(edges_clean, precisions).select("precision", "_gid", "n_edges") \
+        .distinct()
+    per = groups.groupBy("precision").agg(
+        F.sum(F.col("n_edges") * (F.col("n_edges") - 1) / 2).cast("bigint").alias("pairs"))
+    every = F.explode(F.array(*[F.lit(p) for p in precisions])).alias("precision")
+    base = per.sparkSession.range(1).select(every)
+    return base.join(per, "precision", "left").select(
+        "precision", F.coalesce(F.col("pairs"), F.lit(0).cast("bigint")).alias("pairs"))
 
 
 def latest_verdicts(reviews: DataFrame, drop_unsure: bool = True) -> DataFrame:
@@ -113,12 +118,6 @@ def latest_verdicts(reviews: DataFrame, drop_unsure: bool = True) -> DataFrame:
     return latest
 
 
-def group_membership(edges_clean: DataFrame, precision: str) -> DataFrame:
-    """Distinct (group, letter) pairs of the kept candidate groups at one precision."""
-    rows = candidate_rows(edges_clean, PRECISION_CLASS[precision])
-    return rows.select("_gid", "evt").distinct()
-
-
 def duplicate_rule_precision(edges_clean: DataFrame, reviews: DataFrame,
                              precisions=("day", "year")) -> DataFrame:
     """Agreement of the candidate groups with the latest reviewer verdicts, per precision.
@@ -127,23 +126,22 @@ def duplicate_rule_precision(edges_clean: DataFrame, reviews: DataFrame,
     found by joining each pair's two letters to their groups, never by listing group pairs.
     """
     verdicts = latest_verdicts(reviews)
-    out = None
-    for p in precisions:
-        m = group_membership(edges_clean, p)
-        ma = m.select(F.col("_gid").alias("gid_a"), F.col("evt").alias("evt_a"))
-        mb = m.select(F.col("_gid").alias("gid_b"), F.col("evt").alias("evt_b"))
-        hit = (verdicts.select("evt_a", "evt_b").join(ma, "evt_a").join(mb, "evt_b")
-               .filter(F.col("gid_a") == F.col("gid_b"))
-               .select("evt_a", "evt_b").distinct().withColumn("predicted", F.lit(True)))
-        j = verdicts.join(hit, ["evt_a", "evt_b"], "left")
-        same = F.col("verdict") == "same"
-        pred = F.coalesce(F.col("predicted"), F.lit(False))
-        stats = j.agg(F.count(F.lit(1)).alias("reviewed"), F.count_if(same).alias("actual"),
-                      F.count_if(pred).alias("predicted"),
-                      F.count_if(pred & same).alias("true_pos"))
-        stats = stats.select(
-            F.lit(p).alias("precision"), "reviewed", "actual", "predicted", "true_pos",
-            F.try_divide(F.col("true_pos"), F.col("predicted")).cast("double").alias("precision_share"),
-            F.try_divide(F.col("true_pos"), F.col("actual")).cast("double").alias("recall"))
-        out = stats if out is None else out.unionByName(stats)
-    return out
+    m = _precision_rows(edges_clean, precisions).select("precision", "_gid", "evt").distinct()
+    ma = m.select("precision", F.col("_gid").alias("gid_a"), F.col("evt").alias("evt_a"))
+    mb = m.select(F.col("precision").alias("precision_b"), F.col("_gid").alias("gid_b"),
+                  F.col("evt").alias("evt_b"))
+    hit = (verdicts.select("evt_a", "evt_b").join(ma, "evt_a").join(mb, "evt_b")
+           .filter(F.col("gid_a") == F.col("gid_b"))
+           .select("precision", "evt_a", "evt_b").distinct().withColumn("predicted", F.lit(True)))
+    every = F.explode(F.array(*[F.lit(p) for p in precisions])).alias("precision")
+    grid = verdicts.select("*", every)
+    j = grid.join(hit, ["precision", "evt_a", "evt_b"], "left")
+    same = F.col("verdict") == "same"
+    pred = F.coalesce(F.col("predicted"), F.lit(False))
+    stats = j.groupBy("precision").agg(
+        F.count(F.lit(1)).alias("reviewed"), F.count_if(same).alias("actual"),
+        F.count_if(pred).alias("predicted"), F.count_if(pred & same).alias("true_pos"))
+    return stats.select(
+        "precision", "reviewed", "actual", "predicted", "true_pos",
+        F.try_divide(F.col("true_pos"), F.col("predicted")).cast("double").alias("precision_share"),
+        F.try_divide(F.col("true_pos"), F.col("actual")).cast("double").alias("recall"))
