@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
 from quiltgraph.llm.mixing import mix_sources
 from quiltgraph.llm.quality_rules import judge_quality
 from quiltgraph.llm.sharding import shard_by_bytes, with_sort_key
+from quiltgraph.llm.surrogates import with_surrogates
+from quiltgraph.llm.toxicity import score_toxicity as with_toxicity
 from quiltgraph.llm.url_rules import judge_urls
 from quiltgraph.sources.tables import read_table
 
@@ -43,3 +48,41 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages", ["page_id", "url"])
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages.select("page_id", "url"), rules).drop("url")
+
+
+def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """Content of a tokenizer's file; ``folder`` defaults to the variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as f:
+        return f.read()
+
+
+def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the text that they decode to."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    known = vocabulary()
+    return decode_tokens(encode_texts(docs, known).drop("text"), known).select(
+        "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+        F.sha2("tokens", 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    """The secret behind surrogates: the setting spark.quiltgraph.surrogate.key."""
+    return spark.conf.get("spark.quiltgraph.surrogate.key", "surrogates")
+
+
+def replace_private_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with surrogates in place of personal data and secrets."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    return with_surrogates(docs, surrogate_key(spark))
+
+
+def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of all ids is held out from training."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1,
+                          F.lit(False))
+    labels = read_table(spark, data_dir, "labels", ["doc_id", "toxic"]).filter(~held_out)
+    return with_toxicity(docs, labels).select(
+        "doc_id", held_out.alias("held_out"), "score",
+        (F.col("score") >= 0.7).cast("int").alias("predicted"))
