@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
 from quiltgraph.llm.mixing import mix_sources
+from quiltgraph.llm.near_duplicates import group_texts
 from quiltgraph.llm.quality_rules import judge_quality
 from quiltgraph.llm.sharding import shard_by_bytes, with_sort_key
 from quiltgraph.llm.surrogates import with_surrogates
@@ -86,3 +87,9 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_toxicity(docs, labels).select(
         "doc_id", held_out.alias("held_out"), "score",
         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to; the smallest id of one is kept."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return group_texts(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
