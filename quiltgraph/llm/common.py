@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiltgraph.session import new_output_dir
@@ -30,3 +30,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, group: str, order: list[str], column: str, name: str) -> DataFrame:
+    """Store ``df`` sorted by ``order`` and add each row's place (0, 1, ...) within its group.
+
+    Groups must be stretches of the order. A stored file holds one piece of the order, so a row's
+    place is its place in the file plus the rows of the group in earlier files; no task has to
+    number a whole group.
+    """
+    placed = (stored(df.repartitionByRange(*order).sortWithinPartitions(*order), name)
+              .select("*", F.col("_metadata.file_name").alias("_file"),
+                      F.col("_metadata.row_index").alias("_row")))
+    earlier = Window.partitionBy(group).orderBy("_least", "_file").rowsBetween(
+        Window.unboundedPreceding, -1)
+    starts = (placed.groupBy(group, "_file")
+              .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"),
+                   F.min(F.struct(*order)).alias("_least"))
+              .select(group, "_file", "_first",
+                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    return (placed.join(starts, [group, "_file"])
+            .withColumn(column, F.col("_before") + F.col("_row") - F.col("_first"))
+            .drop("_file", "_row", "_first", "_before"))

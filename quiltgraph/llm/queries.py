@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
 from quiltgraph.llm.mixing import mix_sources
 from quiltgraph.llm.near_duplicates import group_texts
+from quiltgraph.llm.nearest import nearest
 from quiltgraph.llm.quality_rules import judge_quality
 from quiltgraph.llm.sharding import shard_by_bytes, with_sort_key
 from quiltgraph.llm.surrogates import with_surrogates
@@ -93,3 +94,9 @@ def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near copies that each document belongs to; the smallest id of one is kept."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
     return group_texts(docs).withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest vectors to every hundredth one."""
+    vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
+    return nearest(vectors, F.col("vec_id") % 100 == 0)

@@ -12,10 +12,10 @@ from __future__ import annotations
 
 from bisect import bisect_right
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltgraph.llm.common import stored, text_bytes
+from quiltgraph.llm.common import numbered, stored, text_bytes
 
 KEY_BITS = 63
 #: Bits of the key that each round resolves. The first three cover the text's checksum, so cuts
@@ -92,19 +92,5 @@ def shard_by_bytes(keyed: DataFrame, n_shards: int = 8, tolerance: float = 0.01)
     keyed = stored(keyed, "sort-keys")
     cuts = find_cuts(keyed, n_shards, tolerance)
     shard = sum((F.when(F.col("sort_key") >= c, 1).otherwise(0) for c in cuts), F.lit(0))
-    order = stored(keyed.withColumn("shard", shard.cast("int"))
-                   .repartitionByRange("sort_key").sortWithinPartitions("sort_key"), "shards")
-    # A file holds one stretch of the order. The rows of a shard that lie in earlier files are
-    # counted once for each file, so no task has to number a whole shard.
-    placed = order.select("*", F.col("_metadata.file_name").alias("_file"),
-                          F.col("_metadata.row_index").alias("_row"))
-    earlier = Window.partitionBy("shard").orderBy("_least", "_file").rowsBetween(
-        Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("shard", "_file")
-              .agg(F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"),
-                   F.min("sort_key").alias("_least"))
-              .select("shard", "_file", "_first",
-                      F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
-    return (placed.join(starts, ["shard", "_file"])
-            .withColumn("slot", F.col("_before") + F.col("_row") - F.col("_first"))
-            .drop("_file", "_row", "_first", "_before"))
+    return numbered(keyed.withColumn("shard", shard.cast("int")), "shard", ["sort_key"], "slot",
+                    "shards")
