@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from quiltgraph.llm.common import GAP, stored, words
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+VERDICT = ["base_failed", "kept", "rejected_by"]
 #: Measures that rules compare with a cutoff; all lie between 0 and 1, and high values are bad.
 RATES = {
     "symbol_rate": "n_symbols / (n_symbols + n_words)",
@@ -133,31 +134,37 @@ def choose_cutoffs(good: DataFrame, allowed: float, error: float) -> DataFrame:
             .agg(((F.min("step") + 1) / F.lit(STEPS)).alias("cutoff")))
 
 
-def judge_quality(docs: DataFrame, labels: DataFrame, allowed: float = 0.02, error: float = 0.05,
-                  id_col: str = "doc_id", text_col: str = "text",
-                  stratum_col: str = "lang") -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None,
+                  allowed: float = 0.02, error: float = 0.05, id_col: str = "doc_id",
+                  text_col: str = "text", stratum_col: str = "lang") -> DataFrame:
     """Measure every document and decide whether it is kept: one row for each row of ``docs``.
 
-    Returns ``id_col``, the measures, ``base_failed`` (fewer than 50 words, or more than half of
-    them in repeated windows), ``rejected_by`` (the rules that reject the text) and ``kept``.
-    ``labels`` has ``(id_col, quality)``; 1 marks a good document. The allowed share of rejected
-    good documents is split evenly over the rules, so it holds for all of them together. A null
-    stratum is a stratum of its own; a text labelled both ways counts as bad, and so not at all.
+    Returns the columns ``keep`` (``id_col`` alone by default), the measures, ``base_failed``
+    (fewer than 50 words, or more than half of them in repeated windows), ``rejected_by`` (the
+    rules that reject the text) and ``kept``. ``labels`` has ``(id_col, quality)``; 1 marks a good
+    document. The allowed share of rejected good documents is split evenly over the rules, so it
+    holds for all of them together. A null stratum is a stratum of its own; a text labelled both
+    ways counts as bad, and so not at all. Texts are measured once and stored with the columns
+    asked for.
     """
-    measured = stored(measure(docs.select(id_col, text_col, F.col(stratum_col).alias("stratum")),
-                              text_col).drop(text_col)
-                      .withColumn("base_failed", F.expr(
-                          "n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "text-measures")
-    good = (labels.filter("quality is not null").groupBy(id_col).agg(F.min("quality").alias("q"))
-            .filter("q = 1").join(measured.filter("not base_failed"), id_col))
+    keep = keep or [id_col]
+    packed = docs.select(F.struct(*keep).alias("_doc"), F.col(id_col).alias("_id"),
+                         F.col(text_col).alias("_text"), F.col(stratum_col).alias("_stratum"))
+    measured = stored(measure(packed, "_text").drop("_text").withColumn("base_failed", F.expr(
+        "n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "text-measures")
+    good = (labels.filter("quality is not null").groupBy(F.col(id_col).alias("_id"))
+            .agg(F.min("quality").alias("q")).filter("q = 1")
+            .join(measured.filter("not base_failed").drop("_doc"), "_id")
+            .withColumnRenamed("_stratum", "stratum"))
     cutoffs = (choose_cutoffs(good, allowed / len(RATES), error).groupBy("stratum")
                .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cuts"))
                .withColumnRenamed("stratum", "of"))
-    judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left")
+    judged = measured.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("of")), "left")
     hits = F.array_compact(F.array(*[
         F.when(F.expr(f"floor(({rate}) * {STEPS}) >= round(cuts['{name}'] * {STEPS})"),
                F.lit(name)) for name, rate in RATES.items()]))
     return (judged.withColumn("rejected_by", F.when(F.col("base_failed"), F.array().cast(
                 "array<string>")).otherwise(hits))
             .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))
-            .select(id_col, *MEASURES, "base_failed", "kept", "rejected_by"))
+            .select(*[F.col("_doc")[c].alias(c) for c in keep if c not in (*MEASURES, *VERDICT)],
+                    *MEASURES, *VERDICT))

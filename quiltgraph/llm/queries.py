@@ -11,6 +11,7 @@ from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
 from quiltgraph.llm.mixing import mix_sources
 from quiltgraph.llm.near_duplicates import group_texts
 from quiltgraph.llm.nearest import nearest
+from quiltgraph.llm.passages import remove_repeated
 from quiltgraph.llm.quality_rules import judge_quality
 from quiltgraph.llm.sharding import shard_by_bytes, with_sort_key
 from quiltgraph.llm.surrogates import with_surrogates
@@ -100,3 +101,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest vectors to every hundredth one."""
     vectors = read_table(spark, data_dir, "embeddings", ["vec_id", "embedding"])
     return nearest(vectors, F.col("vec_id") % 100 == 0)
+
+
+def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of earlier ones."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    return remove_repeated(docs).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
