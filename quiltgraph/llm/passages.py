@@ -76,16 +76,21 @@ def first_seen(keys: np.ndarray, ids: np.ndarray, docs: np.ndarray) -> pa.Record
     """One row for each different (id, document): whether an earlier document here has the id.
 
     Such rows are ``known`` and need no comparison with other tasks; they get a key of their own.
-    However common a passage is, few rows of it then meet in one task.
+    However common a passage is, few rows of it then meet in one task. ``item`` is null where it is
+    the same as the key.
     """
     order = np.lexsort((docs, ids))
-    keys, ids, docs = keys[order], ids[order], docs[order]
-    new_id = np.diff(ids, prepend=~ids[:1]) != 0
-    keep = new_id | (np.diff(docs, prepend=docs[:1]) != 0)
-    keys, ids, docs, known = keys[keep], ids[keep], docs[keep], ~new_id[keep]
+    sorted_ids, sorted_docs = ids[order], docs[order]
+    new_id = np.diff(sorted_ids, prepend=~sorted_ids[:1]) != 0
+    first = new_id | (np.diff(sorted_docs, prepend=sorted_docs[:1]) != 0)
+    known = np.zeros(len(ids), bool)
+    known[order] = ~new_id
+    keep = np.sort(order[first])  # rows of one document stay together, which compresses better
+    keys, ids, docs, known = keys[keep], ids[keep], docs[keep], known[keep]
+    same = (keys == ids) & ~known
     keys = np.where(known, mix(ids + docs.view(np.uint64) * ODD[42]), keys)
     return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64)), pa.array(docs),
+        [pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64), mask=same), pa.array(docs),
          pa.array(known)], ["key", "item", "id", "known"])
 
 
@@ -176,9 +181,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.collect_list(F.when(~F.col("seen"), F.col("item"))).alias("open")), "repeated-phrases")
     strings = (named.join(found.filter(F.size("open") > 0).select("id", "open"), "id")
                .mapInArrow(_gather(_strings_of), items))
-    repeated = (strings.repartition("key").withColumn("first", F.min("id").over(same))
+    repeated = (strings.repartition("key").withColumn("first", F.min("id").over(trigger))
                 .filter(F.col("known") | (F.col("first") < F.col("id")))
-                .groupBy("id").agg(F.collect_list("item").alias("strings")))
+                .groupBy("id").agg(F.collect_list(F.coalesce("item", "key")).alias("strings")))
     told = (named.join(found.select("id", "seen"), "id", "left").join(repeated, "id", "left")
             .unionByName(texts.filter("id is null"), allowMissingColumns=True))
     return told.mapInArrow(_remove, "id long, n_bytes long, kept binary, "
