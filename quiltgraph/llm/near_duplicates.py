@@ -5,9 +5,11 @@ shingle: all slots of one shingle get different values, which makes estimates le
 independent hashes, and a text's signature is complete after the first few ranks. Texts that agree
 on a band of slots are compared on their full sets.
 
-Comparing all texts of a band with each other would square the size of a group of copies. So each
-is first compared with one centre; linked texts then form components, and only texts of different
-components that still share a band are compared directly.
+Pairing all texts of a band would square the size of a group of copies. So each text is first
+compared with the few leaders of its bands: the texts that share bands with most others, and so lie
+in the middle of their group. In a small band that covers every pair. A larger band whose texts are
+still in several components is then counted out in blocks: one matrix product gives the exact
+overlap of a block's sets, and only links that join components leave the task.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quiltgraph.llm.common import stored
@@ -27,6 +29,8 @@ SHINGLE = 5
 #: Two texts of similarity 0.75 share no band with a probability of 5 in a million.
 BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
+#: Texts of each band that all others are compared with, and texts in a block.
+LEADERS, BLOCK = 4, 1000
 VALUE_BITS = np.uint64(56)
 DRAW = ODD[8] * np.arange(1, SLOTS + 1, dtype=np.uint64)
 
@@ -136,6 +140,62 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("u", "v"))
 
 
+def overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """Size of the intersection of every two sets, counted exactly."""
+    owner = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    often = np.cumsum(times > 1) - 1  # what only one set has is in no intersection
+    common = times[column] > 1
+    owner, column = owner[common], often[column[common]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total, width = np.zeros((len(sets), len(sets)), np.float32), 8192
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[owner[a:b], column[a:b] - start] = 1
+        total += has @ has.T
+    return total.astype(np.int64)
+
+
+def link_block(block: pa.Table, percent: int) -> pa.Table:
+    """Links that join different components among the texts of one block."""
+    sets = [np.asarray(x.values) for x in block["items"]]
+    nodes, sizes = block["node"].to_pylist(), np.array([len(x) for x in sets])
+    both = overlaps(sets)
+    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
+    root = {p: p for p in block["part"].to_pylist()}
+
+    def find(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    parts, out = np.unique(np.asarray(block["part"]), return_inverse=True)[1], []
+    of = block["part"].to_pylist()
+    for i, j in np.argwhere(np.triu(linked & (parts[:, None] != parts), 1)).tolist():
+        a, b = find(of[i]), find(of[j])
+        if a != b:
+            root[a] = b
+            out.append((nodes[i], nodes[j]))
+    return pa.table({k: pa.array([p[i] for p in out], pa.int64()) for i, k in enumerate("uv")})
+
+
+def links_in_large_bands(bands: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``(u, v)`` between components that share a band of ``(band, node, part, size)``.
+
+    The texts of a band are dealt into blocks by a hash, and every two blocks meet in one task.
+    """
+    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    mine = F.pmod(F.xxhash64("node"), n_blocks).cast("int")
+    dealt = (bands.withColumn("mine", mine)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+             .select("band", "node", "part", F.least("mine", "other").alias("i"),
+                     F.greatest("mine", "other").alias("j")))
+    return (dealt.join(sets, "node").groupBy("band", "i", "j")
+            .applyInArrow(lambda block: link_block(block, percent), "u long, v long"))
+
+
 def group_texts(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
                 text_col: str = "text") -> DataFrame:
     """``(id_col, n_shingles, component_id)`` for every row of ``docs``.
@@ -153,31 +213,31 @@ def group_texts(docs: DataFrame, percent: int = 75, id_col: str = "doc_id",
     nodes = stored(sketched.filter("n > 0 and id is not null").groupBy("node")
                    .agg(F.min(F.struct("id", "n", "bands")).alias("r")).select("node", "r.*"),
                    "distinct-sets")
-    banded = nodes.select("node", "n", F.explode("bands").alias("band"))
-    centres = (banded.groupBy("band").agg(F.min("node").alias("centre"), F.max("node").alias("m"))
-               .filter("centre < m").drop("m"))
-    shared = stored(banded.join(centres, "band"), "shared-bands")
-    close = F.least("n", "other_n") * 100 >= F.greatest("n", "other_n") * percent
-    to_centre = (shared.filter("node > centre")
-                 .select(F.col("node").alias("u"), F.col("centre").alias("v")).distinct())
-    members = shared.select("node").distinct().join(nodes.select("node", "id"), "node")
+    banded = nodes.select("node", F.explode("bands").alias("band"))
+    sizes = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
+    shared = stored(banded.join(sizes, "band"), "shared-bands")
+    central = shared.groupBy("node").agg(F.sum("size").alias("central"))
+    first = Window.partitionBy("band").orderBy(F.desc("central"), "node")
+    leaders = (shared.select("band", "node").join(central, "node")
+               .withColumn("place", F.row_number().over(first)).filter(F.col("place") <= LEADERS)
+               .select("band", F.col("node").alias("leader")))
+    pairs = (shared.join(leaders, "band").filter("node != leader")
+             .select(F.least("node", "leader").alias("u"), F.greatest("node", "leader").alias("v"))
+             .distinct())
     full = F.arrow_udf(_sets, "array<long>")
-    sets = stored(texts.join(members, "id").select("node", full("text").alias("items"))
-                  .withColumn("same", F.size("items")).join(
-                      nodes.select("node", F.col("n").alias("same")), ["node", "same"])
-                  .select("node", "items"), "shingle-sets")
-    links = stored(similar(to_centre, sets, percent), "links-to-centres")
-    found = components(links)
-    placed = (shared.join(found, "node", "left")
-              .select("band", "node", "n", F.coalesce("component", "node").alias("part")))
+    members = nodes.join(central.select("node"), "node").select("node", "id", "n")
+    # The size tells which row is meant where one id has several texts.
+    sets = (stored(texts.join(members, "id").select("node", "n", full("text").alias("items")),
+                   "shingle-sets").filter(F.size("items") == F.col("n"))
+            .select("node", "items"))
+    links = stored(similar(pairs, sets, percent), "links-to-leaders")
+    placed = (shared.filter(F.col("size") > LEADERS + 1)
+              .join(components(links), "node", "left")
+              .withColumn("part", F.coalesce("component", "node")).drop("component"))
     mixed = (placed.groupBy("band").agg(F.min("part").alias("a"), F.max("part").alias("b"))
              .filter("a < b").select("band"))
-    rest = stored(placed.join(mixed, "band"), "mixed-bands")
-    other = rest.select("band", F.col("node").alias("other"), F.col("n").alias("other_n"),
-                        F.col("part").alias("other_part"))
-    across = (rest.join(other, "band").filter(F.col("part") < F.col("other_part")).filter(close)
-              .select(F.col("node").alias("u"), F.col("other").alias("v")).distinct())
-    final = components(links.union(similar(across, sets, percent)))
+    final = components(links.union(links_in_large_bands(
+        placed.join(mixed, "band"), sets, percent)))
     grouped = nodes.select("node", "id").join(final, "node", "left").select(
         "node", "id", F.coalesce("component", "node").alias("part"))
     least = grouped.groupBy("part").agg(F.min("id").alias("component_id"))
