@@ -125,21 +125,26 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Scorer:
     scaled to probabilities on the texts' own labels.
     """
     rng = np.random.default_rng(seed)
-    split = [t.lower().split() for t in texts]
     number: dict[str, int] = {}
-    texts_ids = [np.array([number.setdefault(w, len(number)) for w in ws], dtype=np.int64)
-                 for ws in split]
+    texts_ids = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()],
+                          dtype=np.int32) for t in texts]
     if len(set(toxic)) < 2 or not number:
         return Scorer({}, 0.0, float(np.log((sum(toxic) + 0.5) / (len(toxic) - sum(toxic) + 0.5))))
-    of_word = [grams_of(w[:200]) for w in number]
-    seen = Counter(g for ids in texts_ids
-                   for g in {g for w in np.unique(ids).tolist() for g in of_word[w]})
+    # n-grams are made anew where they are needed: kept for all words, they would fill the memory.
+    words = list(number)
+    del number
+    seen = Counter()
+    for ids in texts_ids:
+        seen.update({g for w in np.unique(ids).tolist() for g in grams_of(words[w][:200])})
     least = max(MIN_DOCS, MIN_SHARE * len(texts))
     gram = {g: i for i, g in enumerate(g for g, n in seen.items() if n >= least)}
-    counts = np.array([len(gs) for gs in of_word])
-    pairs = np.array([(gram[g], w) for w, gs in enumerate(of_word) for g in gs if g in gram],
-                     dtype=np.int64).reshape(-1, 2)
-    gram_ids, of = pairs.T
+    del seen
+    per_word = [np.array([gram[g] for g in grams_of(w[:200]) if g in gram], dtype=np.int32)
+                for w in words]
+    gram_ids = np.concatenate(per_word)
+    of = np.repeat(np.arange(len(words)), [len(x) for x in per_word])
+    counts = np.array([len(grams_of(w[:200])) for w in words])
+    del per_word, words
     first = np.searchsorted(of, np.arange(len(counts) + 1))
     rows, label, owner = [], [], []
     for i, ids in enumerate(texts_ids):
@@ -185,7 +190,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, each: int, id_col: str,
     return [t for t, _ in rows], [y for _, y in rows]
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, each: int = 1500, id_col: str = "doc_id",
+def score_toxicity(docs: DataFrame, labels: DataFrame, each: int = 1000, id_col: str = "doc_id",
                    text_col: str = "text", label_col: str = "toxic") -> DataFrame:
     """Add ``score``: how likely (0 to 1) each whole text is toxic.
 
