@@ -22,6 +22,8 @@ from quiltgraph.params import DATATYPES
 
 EXACT_DATE = r"^\d{4}-\d{2}-\d{2}$"
 EXACT_DATE_TIME = r"^(\d{4}-\d{2}-\d{2})T([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+VALID_DATE_TIME = (r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
+                   r"(Z|[+-]\d{2}:\d{2})?$")
 DATE_PREFIX = r"^(\d{4})-(\d{2})-(\d{2})"
 
 
@@ -47,6 +49,11 @@ def as_date_time(o: Column) -> Column:
     return F.coalesce(exact, day28)
 
 
+def valid_date_time(o: Column) -> Column:
+    """The date of a valid ``xsd:dateTime``, fractions and zone allowed; null for any other text."""
+    return F.when(o.rlike(VALID_DATE_TIME), _valid_ymd(F.substring(o, 1, 10)))
+
+
 def as_long(o: Column) -> Column:
     return o.try_cast("bigint")
 

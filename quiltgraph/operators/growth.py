@@ -5,6 +5,9 @@ An actor's *primary* layer is the one giving it the most distinct neighbours in
 neighbourhood is never gathered into one list. Growth curves add an actor's layers largest
 first; since Spark has no distinct count over a window, each neighbour is counted once at the
 first rank that reaches it, and a running sum over ranks gives the curve.
+
+``graph`` is the table of :func:`quiltgraph.operators.graph.multilayer_edges`: a hub's letters are
+already one row for each correspondent and layer when they meet its other rows.
 """
 
 from __future__ import annotations
@@ -16,28 +19,27 @@ DIRECTIONS = {"out": ("source", "target", "sender"), "in": ("target", "source",
 GROWTH_COLUMNS = ["actor", "source_rank", "prop", "num_correspondences", "type"]
 
 
-def _neighbours(edges_clean: DataFrame, direction: str, actors: DataFrame | None) -> DataFrame:
-    """Distinct (actor, layer, neighbour) over rows with both endpoints, layer = merged source."""
+def _neighbours(graph: DataFrame, direction: str, actors: DataFrame | None) -> DataFrame:
+    """Distinct (actor, layer, neighbour), one for each edge of the multilayer graph."""
     me, other, _ = DIRECTIONS[direction]
-    rows = edges_clean.filter(F.col("source").isNotNull() & F.col("target").isNotNull()).select(
-        F.col(me).alias("actor"), F.col("datasource").alias("layer"), F.col(other).alias("nb"))
+    rows = graph.select(F.col(me).alias("actor"), "layer", F.col(other).alias("nb"))
     if actors is not None:
         rows = rows.join(actors.select(F.col("node").alias("actor")), "actor", "left_semi")
-    return rows.distinct()
+    return rows
 
 
 def _layer_sizes(nb: DataFrame) -> DataFrame:
     return nb.groupBy("actor", "layer").agg(F.count(F.lit(1)).alias("n_layer"))
 
 
-def growth(edges_clean: DataFrame, direction: str = "out",
+def growth(graph: DataFrame, direction: str = "out",
            actors: DataFrame | None = None) -> DataFrame:
     """One row per actor: number of layers, all distinct neighbours, and growth over primary.
 
     ``actors`` (a ``node`` column) restricts the result, as a semi join applied before the
     neighbour aggregation.
     """
-    nb = _neighbours(edges_clean, direction, actors)
+    nb = _neighbours(graph, direction, actors)
     per_actor = (_layer_sizes(nb).groupBy("actor")
                  .agg(F.max("n_layer").alias("primary"), F.count(F.lit(1)).alias("source_rank")))
     total = nb.select("actor", "nb").distinct().groupBy("actor") \
@@ -48,14 +50,14 @@ def growth(edges_clean: DataFrame, direction: str = "out",
                     "num_correspondences", F.lit(DIRECTIONS[direction][2]).alias("type"))
 
 
-def growth_curve(edges_clean: DataFrame, direction: str = "out",
+def growth_curve(graph: DataFrame, direction: str = "out",
                  actors: DataFrame | None = None) -> DataFrame:
     """One row per (actor, k): distinct neighbours in its k largest layers, and that over the first.
 
     Layers rank by their own size (ties by layer name), not by what they add; every rank keeps
     its row even when the layer adds nobody.
     """
-    nb = _neighbours(edges_clean, direction, actors)
+    nb = _neighbours(graph, direction, actors)
     sizes = _layer_sizes(nb)
     by_size = Window.partitionBy("actor").orderBy(F.desc("n_layer"), F.asc("layer"))
     ranks = sizes.select("actor", "layer", "n_layer", F.row_number().over(by_size).alias("rank"))
@@ -74,9 +76,9 @@ def growth_curve(edges_clean: DataFrame, direction: str = "out",
                         F.lit(DIRECTIONS[direction][2]).alias("type"))
 
 
-def both_directions(edges_clean: DataFrame, actors: DataFrame | None = None) -> DataFrame:
+def both_directions(graph: DataFrame, actors: DataFrame | None = None) -> DataFrame:
     """Growth rows of senders and of recipients together."""
-    return growth(edges_clean, "out", actors).unionByName(growth(edges_clean, "in", actors))
+    return growth(graph, "out", actors).unionByName(growth(graph, "in", actors))
 
 
 def actors_by_layer_count(growth_rows: DataFrame) -> DataFrame:

@@ -78,8 +78,8 @@ def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
                               _meets(s("a", "targets"), s("b", "senders"))),
         "same_day": _meets(s("a", "days"), s("b", "days")),
         "same_year": F.coalesce((F.col("a_yr") == F.col("b_yr")).cast("double"), F.lit(0.0)),
-        "year_gap": F.coalesce(F.log1p(F.least(ygap, F.lit(200))), F.lit(-1.0)),
-        "day_gap": F.coalesce(F.log1p(F.least(dgap, F.lit(100000))), F.lit(-1.0)),
+        "year_gap": F.coalesce(F.log1p(ygap), F.lit(-1.0)),
+        "day_gap": F.coalesce(F.log1p(dgap), F.lit(-1.0)),
         "no_day": (F.col("a_d").isNull() | F.col("b_d").isNull()).cast("double"),
         "same_layer": _meets(s("a", "layers"), s("b", "layers")),
         "same_fonds": _meets(s("a", "fonds"), s("b", "fonds")),

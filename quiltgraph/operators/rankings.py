@@ -1,16 +1,7 @@
-"""Sender rankings and sketches: exact top senders, heavy hitters and distinct-letter estimates.
-
-The heavy-hitter job keeps memory bounded per task: each partition summarises its senders in a
-Misra-Gries sketch of ``capacity`` counters (a mergeable summary), the sketches are summed per
-sender, and only the strongest ``capacity`` candidates are counted exactly in a second pass.
-Every sender holding more than ``1 / (capacity + 1)`` of the rows is guaranteed to survive.
-"""
+"""Sender rankings: exact top senders, heavy hitters and estimates of distinct letters."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,42 +15,15 @@ def top_senders(edges: DataFrame, k: int = 20) -> DataFrame:
     return top.select(F.row_number().over(order).alias("rank"), "sender", "letters")
 
 
-def _misra_gries(capacity: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict = {}
-        for batch in batches:
-            for key, n in batch["key"].value_counts(dropna=True).items():
-                counters[key] = counters.get(key, 0) + int(n)
-            if len(counters) > capacity:
-                cut = sorted(counters.values(), reverse=True)[capacity]
-                counters = {k: v - cut for k, v in counters.items() if v > cut}
-        yield pd.DataFrame({"key": pd.Series(list(counters.keys()), dtype=object),
-                            "est": pd.Series(list(counters.values()), dtype="int64")})
-    return summarise
-
-
-def heavy_hitter_candidates(keys: DataFrame, capacity: int = 400) -> DataFrame:
-    """At most ``capacity`` keys that include every key above ``1/(capacity+1)`` of the rows.
-
-    ``keys`` has one column ``key`` (nulls are ignored). Memory per task is O(capacity) plus
-    one Arrow batch.
-    """
-    sketches = keys.mapInPandas(_misra_gries(capacity), schema="key string, est long")
-    summed = sketches.groupBy("key").agg(F.sum("est").alias("est"))
-    return summed.orderBy(F.desc("est"), F.asc("key")).limit(capacity).select("key")
-
-
-def approx_top_senders(edges: DataFrame, k: int = 20, capacity: int = 400) -> DataFrame:
-    """Heavy-hitter senders with their row counts, at most ``k`` of them, in bounded memory.
+def approx_top_senders(edges: DataFrame, k: int = 20, tracked: int = 10_000) -> DataFrame:
+    """About the ``k`` senders with the most rows and their estimated counts, in bounded memory.
 
-    Candidates come from per-partition sketches; their counts are then taken exactly with a
-    broadcast semi join against the candidate list, whose size is bounded by ``capacity``.
+    Spark's heavy-hitter sketch follows ``tracked`` senders in each task, whatever the table's size;
+    its error is a small multiple of ``1 / tracked`` of all rows.
     """
-    senders = edges.select(F.col("source").alias("key")).filter(F.col("key").isNotNull())
-    cands = heavy_hitter_candidates(senders, capacity)
-    exact = (senders.join(F.broadcast(cands), "key", "left_semi")
-             .groupBy(F.col("key").alias("sender")).agg(F.count(F.lit(1)).alias("letters")))
-    return exact.orderBy(F.desc("letters"), F.asc("sender")).limit(k)
+    top = edges.filter(F.col("source").isNotNull()).agg(
+        F.expr(f"approx_top_k(source, {k}, {tracked})").alias("top"))
+    return top.select(F.inline("top").alias("sender", "letters"))
 
 
 def approx_distinct_letters(edges_merged: DataFrame, rsd: float = 0.005) -> DataFrame:

@@ -306,54 +306,59 @@ def layer_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- growth -------------------------------------------------------------------------------
 
-def _growth_inputs(spark: SparkSession, data_dir: str):
-    edges_clean = inputs.labelled_edges(spark, data_dir)
-    return edges_clean, graph.multilayer_nodes(graph.multilayer_edges(edges_clean))
+def _stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The multilayer graph, written once: growth reads it several times, the letters once."""
+    return write_and_reload(
+        spark, graph.multilayer_edges(inputs.labelled_edges(spark, data_dir)), "multilayer_edges")
+
+
+def _growth_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    edges = _stored_graph(spark, data_dir)
+    return edges, graph.multilayer_nodes(edges)
 
 
 def growth_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per multilayer sender: recipients over all layers against its primary layer."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.growth(e, "out", ml)
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.growth(g, "out", ml)
 
 
 def growth_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per multilayer recipient: senders over all layers against its primary layer."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.growth(e, "in", ml)
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.growth(g, "in", ml)
 
 
 def growth_curve_out(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per multilayer sender: recipients as its layers are added, largest first."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.growth_curve(e, "out", ml)
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.growth_curve(g, "out", ml)
 
 
 def growth_curve_in(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per multilayer recipient: senders as its layers are added, largest first."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.growth_curve(e, "in", ml)
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.growth_curve(g, "in", ml)
 
 
 def actors_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Multilayer actors per number of layers and direction."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.actors_by_layer_count(growth.both_directions(e, ml))
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.actors_by_layer_count(growth.both_directions(g, ml))
 
 
 def growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quartiles of growth for high-degree multilayer actors."""
-    e = inputs.labelled_edges(spark, data_dir)
-    g = graph.multilayer_edges(e)
+    g = _stored_graph(spark, data_dir)
     bands = graph.split_multilayer_by_degree(graph.multilayer_nodes(g), graph.node_degrees(g))
     high = bands.filter(F.col("band") == "high").select("node")
-    return growth.growth_quantiles(growth.both_directions(e, high))
+    return growth.growth_quantiles(growth.both_directions(g, high))
 
 
 def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of growth over all multilayer actors."""
-    e, ml = _growth_inputs(spark, data_dir)
-    return growth.approx_growth_quantiles(growth.both_directions(e, ml))
+    g, ml = _growth_inputs(spark, data_dir)
+    return growth.approx_growth_quantiles(growth.both_directions(g, ml))
 
 
 # --- components ---------------------------------------------------------------------------

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -48,7 +49,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
-        if not found and spark.sparkContext.master.startswith("local"):
+        if not found and re.match(r"local($|\[)", spark.sparkContext.master):
             # A single-machine session has no cluster to share with; its own disk is shared.
             found = tempfile.mkdtemp(prefix="quiltgraph-checkpoints-")
         if found:

@@ -84,16 +84,17 @@ def test_graph_measures(edges):
 
 
 def test_growth(edges):
-    ml = graph.multilayer_nodes(graph.multilayer_edges(edges))
+    g = graph.multilayer_edges(edges)
+    ml = graph.multilayer_nodes(g)
     out = {r["actor"]: (r["source_rank"], r["prop"], r["num_correspondences"])
-           for r in growth.growth(edges, "out", ml).collect()}
+           for r in growth.growth(g, "out", ml).collect()}
     assert out == {"a": (3, 1.5, 3), "b": (1, 1.0, 1)}
     inn = {r["actor"]: (r["source_rank"], r["prop"], r["num_correspondences"])
-           for r in growth.growth(edges, "in", ml).collect()}
+           for r in growth.growth(g, "in", ml).collect()}
     assert inn == {"a": (2, 2.0, 2), "b": (3, 1.0, 1)}
-    curve = growth.growth_curve(edges, "out", ml).filter(F.col("actor") == "a")
+    curve = growth.growth_curve(g, "out", ml).filter(F.col("actor") == "a")
     assert [r["num_correspondences"] for r in curve.orderBy("source_rank").collect()] == [2, 3, 3]
-    curve_in = growth.growth_curve(edges, "in", ml)
+    curve_in = growth.growth_curve(g, "in", ml)
     by_actor = defaultdict(list)
     for r in curve_in.orderBy("actor", "source_rank").collect():
         by_actor[r["actor"]].append(r["num_correspondences"])
