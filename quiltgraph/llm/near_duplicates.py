@@ -155,6 +155,7 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         total += has @ has.T
+    np.fill_diagonal(total, [len(x) for x in sets])
     return total.astype(np.int64)
 
 
