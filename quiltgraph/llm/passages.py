@@ -104,7 +104,7 @@ def _gather(pick: Callable[[Phrases, int, pa.RecordBatch], tuple[np.ndarray, np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found, docs = [], []
-            for i, (doc, data) in enumerate(zip(batch["id"].to_pylist(), _texts(batch["text"]))):
+            for i, (doc, data) in enumerate(zip(batch["id"].to_pylist(), _texts(batch["content"]))):
                 if len(data) >= LENGTH:
                     found.append(pick(Phrases(data), i, batch))
                     docs.append(np.full(len(found[-1][0]), doc, np.int64))
@@ -128,7 +128,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Cut out what earlier documents have, and tell where it was."""
     for batch in batches:
         kept, spans, size = [], [], []
-        for i, data in enumerate(_texts(batch["text"])):
+        for i, data in enumerate(_texts(batch["content"])):
             seen, strings = (batch[c][i].values for c in ("seen", "strings"))
             edges = np.zeros(0, np.int64)
             if len(data) >= LENGTH and (seen is not None or strings is not None):
@@ -165,7 +165,9 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     removed, in bytes. Null and short texts stay as they are, and so do rows without an id, with
     which nothing is compared. Rows that repeat an id do not affect one another.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
+    # Both joins below exchange the same two columns, under names of their own, so Spark moves the
+    # texts once and reuses the exchange.
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
     named = texts.filter("id is not null")
     items = "key long, item long, id long, known boolean"
     phrases = named.mapInArrow(_gather(lambda p, i, b: (p.keys, p.ids)), items)
