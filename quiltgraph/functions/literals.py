@@ -87,7 +87,7 @@ def typed_text(o: Column, datatype: Column) -> Column:
     c = typed_columns(o, datatype)
     return (F.when(datatype.isNull(), c["o_text"])
             .when(datatype == dt.integer, c["o_long"].cast("string"))
-            .when(datatype == dt.decimal, c["o_double"].cast("string"))
+            .when(datatype == dt.decimal, F.when(c["o_double"].isNotNull(), o))
             .when(datatype.isin(dt.date, dt.date_time), F.date_format(c["o_date"], "yyyy-MM-dd"))
             .when(datatype == dt.string_list, F.array_join(c["o_list"], ";"))
             .otherwise(o))

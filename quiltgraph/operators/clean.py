@@ -11,14 +11,33 @@ from pyspark.sql import functions as F
 
 from quiltgraph.functions.dates import with_date_rules
 from quiltgraph.functions.text import split_list
-from quiltgraph.params import (DEFAULT_LINKS, DEFAULT_SENTINELS, EDGE_COLUMNS, LinkFamilies,
-                               Sentinels)
+from quiltgraph.params import (DEFAULT_LINKS, DEFAULT_SENTINELS, EDGE_COLUMNS, EdgeRoles,
+                               LinkFamilies, Sentinels)
 
 
 class UnlabelledLayerError(RuntimeError):
     """An edge layer has no short label in the source-label lookup."""
 
 
+def with_roles(edges: DataFrame, roles: EdgeRoles) -> DataFrame:
+    """The four role columns of any edge table under the names that the reports use.
+
+    One column may play several parts; other columns of the table are left out.
+    """
+    usual = EdgeRoles()
+    return edges.select(F.col(roles.letter).alias(usual.letter),
+                        F.col(roles.sender).alias(usual.sender),
+                        F.col(roles.recipient).alias(usual.recipient),
+                        F.col(roles.layer).alias(usual.layer))
+
+
+def stated_pieces(column: str, sentinels: Sentinels = DEFAULT_SENTINELS) -> Column:
+    """The distinct pieces of a ``;`` list, without empty ones and missing-value markers."""
+    marker = {"language": sentinels.language, "sending_place": sentinels.place,
+              "target_place": sentinels.place}.get(column, "")
+    return F.array_distinct(F.filter(split_list(F.col(column)), lambda x: ~x.isin("", marker)))
+
+
 def layer_lookup(source_labels: DataFrame) -> DataFrame:
     """Per raw source label: the layer it merges into and the short label of that layer.
 
@@ -66,21 +85,23 @@ def null_sentinels(edges: DataFrame, sentinels: Sentinels = DEFAULT_SENTINELS) -
     return edges.withColumns({k: v for k, v in repl.items() if k in edges.columns})
 
 
-def _short_label_or_fail(short: Column, labelled: Column, layer: Column) -> Column:
-    return F.when(short.isNotNull() & labelled, short).otherwise(
+def _labelled_or_fail(layer: Column) -> Column:
+    """True for a layer with a short label; any other fails the job."""
+    return F.when(F.col("_lk_short").isNotNull() & F.col("_lk_labelled"), F.lit(True)).otherwise(
         F.raise_error(F.concat(F.lit("layer without a short label: "),
                                F.coalesce(layer, F.lit("<null>")))))
 
 
 def label_layers(edges: DataFrame, source_labels: DataFrame) -> DataFrame:
-    """Merge layers and attach each edge's short label; a layer without one fails the job."""
+    """Merge layers and attach each edge's short label; a layer without one fails the job.
+
+    The check is a filter, since Spark would leave out a checked column that a report never reads.
+    """
     cols = edges.columns
     j = _with_lookup(edges, source_labels)
     merged = F.coalesce(F.col("_lk_merged"), F.col("datasource"))
     out = [merged.alias(c) if c == "datasource" else F.col(c) for c in cols]
-    short = _short_label_or_fail(F.col("_lk_short"), F.coalesce(F.col("_lk_labelled"), F.lit(False)),
-                                 merged)
-    return j.select(*out, short.alias("short_sources"))
+    return j.filter(_labelled_or_fail(merged)).select(*out, F.col("_lk_short").alias("short_sources"))
 
 
 def classify_dates(edges: DataFrame) -> DataFrame:

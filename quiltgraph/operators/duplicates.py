@@ -9,7 +9,7 @@ number of layers, not with the square of a group's size.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quiltgraph.params import DAY, YEAR
@@ -18,7 +18,7 @@ GROUP_KEY = ["date", "source", "target"]
 PRECISION_CLASS = {"day": DAY, "year": YEAR}
 
 
-def _group_id() -> F.Column:
+def _group_id() -> Column:
     """A hashable identity of a (date, source, target) key in which null equals null."""
     return F.struct(*[F.col(c) for c in GROUP_KEY])
 
@@ -62,12 +62,22 @@ def find_duplicates(edges_clean: DataFrame, date_class: str = DAY, same_sources:
     return g.select(*GROUP_KEY, "layers", "n_edges", "n_layers")
 
 
-def _precision_rows(edges_clean: DataFrame, precisions) -> DataFrame:
-    """Rows of the kept groups of every precision in one pass, tagged with their precision."""
+def _with_precision(edges_clean: DataFrame, precisions) -> DataFrame:
+    """Rows dated at one of the precisions, tagged with it."""
     tag = F.when(F.col("date_type") == DAY, F.lit("day")).when(F.col("date_type") == YEAR,
                                                                F.lit("year"))
-    rows = (edges_clean.select("*", tag.alias("precision"))
-            .filter(F.col("precision").isin(*precisions))
+    return (edges_clean.select("*", tag.alias("precision"))
+            .filter(F.col("precision").isin(*precisions)))
+
+
+def _each_precision(df: DataFrame, precisions) -> DataFrame:
+    return df.sparkSession.range(1).select(
+        F.explode(F.array(*[F.lit(p) for p in precisions])).alias("precision"))
+
+
+def precision_rows(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
+    """Rows of the kept groups of every precision in one pass, tagged with their precision."""
+    rows = (_with_precision(edges_clean, precisions)
             .select("precision", *GROUP_KEY, "evt", "datasource",
                     F.struct("precision", *GROUP_KEY).alias("_gid")))
     stats = (rows.groupBy(F.col("_gid").alias("_kept"))
@@ -77,32 +87,44 @@ def _precision_rows(edges_clean: DataFrame, precisions) -> DataFrame:
     return rows.join(stats, rows["_gid"] == stats["_kept"], "inner").drop("_kept")
 
 
+def group_layers(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
+    """Per kept group its rows (``n_edges``) and, in ``items``, its layers with their rows."""
+    key = ["precision", *GROUP_KEY]
+    counts = (_with_precision(edges_clean, precisions)
+              .groupBy(*key, F.col("datasource").alias("layer")).agg(F.count(F.lit(1)).alias("n")))
+    return (counts.groupBy(*key)
+            .agg(F.sort_array(F.collect_list(F.struct("layer", "n"))).alias("items"),
+                 F.sum("n").alias("n_edges"))
+            .filter(F.array_size("items") >= 2))
+
+
+def _pairs_among(n: Column) -> Column:
+    """Pairs among ``n`` rows, in whole numbers."""
+    return F.shiftright(n * (n - 1), 1)
+
+
 def duplicate_pairs(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
     """Record pairs within candidate groups, per (precision, layer_a <= layer_b)."""
-    c = (_precision_rows(edges_clean, precisions).groupBy("precision", "_gid", "datasource")
-         .agg(F.count(F.lit(1)).alias("n")))
-    a, b = c.alias("a"), c.alias("b")
-    pairs = (a.join(b, (F.col("a._gid") == F.col("b._gid"))
-                    & (F.col("a.datasource") <= F.col("b.datasource")), "inner")
-             .select(F.col("a.precision").alias("precision"),
-                     F.col("a.datasource").alias("layer_a"),
-                     F.col("b.datasource").alias("layer_b"),
-                     F.when(F.col("a.datasource") == F.col("b.datasource"),
-                            F.col("a.n") * (F.col("a.n") - 1) / 2)
-                      .otherwise(F.col("a.n") * F.col("b.n")).cast("bigint").alias("pairs")))
+    items = F.col("items")
+
+    def pair(a: Column, b: Column, pairs: Column) -> Column:
+        return F.struct(a["layer"].alias("layer_a"), b["layer"].alias("layer_b"),
+                        pairs.alias("pairs"))
+
+    within = F.transform(items, lambda x: pair(x, x, _pairs_among(x["n"])))
+    across = F.flatten(F.transform(items, lambda x, i: F.transform(
+        F.slice(items, i + 2, F.array_size(items)), lambda y: pair(x, y, x["n"] * y["n"]))))
+    pairs = group_layers(edges_clean, precisions).select("precision",
+                                                         F.inline(F.concat(within, across)))
     return (pairs.groupBy("precision", "layer_a", "layer_b")
             .agg(F.sum("pairs").alias("n_pairs")).filter(F.col("n_pairs") > 0))
 
 
 def duplicate_total(edges_clean: DataFrame, precisions=("day", "year")) -> DataFrame:
     """Exactly one row per precision: total candidate pairs, 0 when there is no group."""
-    groups = _precision_rows(edges_clean, precisions).select("precision", "_gid", "n_edges") \
-        .distinct()
-    per = groups.groupBy("precision").agg(
-        F.sum(F.col("n_edges") * (F.col("n_edges") - 1) / 2).cast("bigint").alias("pairs"))
-    every = F.explode(F.array(*[F.lit(p) for p in precisions])).alias("precision")
-    base = per.sparkSession.range(1).select(every)
-    return base.join(per, "precision", "left").select(
+    per = group_layers(edges_clean, precisions).groupBy("precision").agg(
+        F.sum(_pairs_among(F.col("n_edges"))).alias("pairs"))
+    return _each_precision(edges_clean, precisions).join(per, "precision", "left").select(
         "precision", F.coalesce(F.col("pairs"), F.lit(0).cast("bigint")).alias("pairs"))
 
 
@@ -126,7 +148,7 @@ def duplicate_rule_precision(edges_clean: DataFrame, reviews: DataFrame,
     found by joining each pair's two letters to their groups, never by listing group pairs.
     """
     verdicts = latest_verdicts(reviews)
-    m = _precision_rows(edges_clean, precisions).select("precision", "_gid", "evt").distinct()
+    m = precision_rows(edges_clean, precisions).select("precision", "_gid", "evt").distinct()
     ma = m.select("precision", F.col("_gid").alias("gid_a"), F.col("evt").alias("evt_a"))
     mb = m.select(F.col("precision").alias("precision_b"), F.col("_gid").alias("gid_b"),
                   F.col("evt").alias("evt_b"))
@@ -141,7 +163,9 @@ def duplicate_rule_precision(edges_clean: DataFrame, reviews: DataFrame,
     stats = j.groupBy("precision").agg(
         F.count(F.lit(1)).alias("reviewed"), F.count_if(same).alias("actual"),
         F.count_if(pred).alias("predicted"), F.count_if(pred & same).alias("true_pos"))
-    return stats.select(
-        "precision", "reviewed", "actual", "predicted", "true_pos",
+    counts = ["reviewed", "actual", "predicted", "true_pos"]
+    found = _each_precision(edges_clean, precisions).join(stats, "precision", "left").fillna(0, counts)
+    return found.select(
+        "precision", *counts,
         F.try_divide(F.col("true_pos"), F.col("predicted")).cast("double").alias("precision_share"),
         F.try_divide(F.col("true_pos"), F.col("actual")).cast("double").alias("recall"))

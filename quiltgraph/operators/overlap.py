@@ -22,7 +22,7 @@ def _layer_pairs(items: Column) -> Column:
                                         lambda y: F.struct(x.alias("a"), y.alias("b")))))
 
 
-def _pair_counts(edges_clean: DataFrame, layer_col: str) -> DataFrame:
+def pair_counts(edges_clean: DataFrame, layer_col: str = "short_sources") -> DataFrame:
     """Rows per (layer, correspondent pair); null endpoints are values of their own."""
     return (edges_clean.groupBy(F.col(layer_col).alias("layer"), "source", "target")
             .agg(F.count(F.lit(1)).alias("n")))
@@ -36,9 +36,13 @@ def _per_pair_layers(counts: DataFrame) -> DataFrame:
             .filter(F.array_size("items") >= 2))
 
 
-def shared_pairs(edges_clean: DataFrame, layer_col: str = "short_sources") -> DataFrame:
-    """Distinct directed correspondent pairs held by both layers; diagonal: per layer."""
-    counts = _pair_counts(edges_clean, layer_col)
+def shared_pairs(edges_clean: DataFrame, layer_col: str = "short_sources",
+                 counts: DataFrame | None = None) -> DataFrame:
+    """Distinct directed correspondent pairs held by both layers; diagonal: per layer.
+
+    ``counts`` is a stored table of :func:`pair_counts`, when there is one.
+    """
+    counts = pair_counts(edges_clean, layer_col) if counts is None else counts
     per_pair = _per_pair_layers(counts)
     off = (per_pair.select(F.explode(_layer_pairs(F.col("items"))).alias("p"))
            .groupBy(F.col("p.a.layer").alias("layer_a"), F.col("p.b.layer").alias("layer_b"))
@@ -49,13 +53,13 @@ def shared_pairs(edges_clean: DataFrame, layer_col: str = "short_sources") -> Da
 
 
 def shared_edges(edges_clean: DataFrame, layer_col: str = "short_sources",
-                 bound: str = "all") -> DataFrame:
+                 bound: str = "all", counts: DataFrame | None = None) -> DataFrame:
     """Estimated letters in both layers; diagonal: distinct letters per layer.
 
     Per shared correspondent pair the estimate is the smallest row count among all layers
     holding it (``bound="all"``) or among the two layers only (``bound="pair"``).
     """
-    counts = _pair_counts(edges_clean, layer_col)
+    counts = pair_counts(edges_clean, layer_col) if counts is None else counts
     per_pair = _per_pair_layers(counts)
     expanded = per_pair.select("bound", F.explode(_layer_pairs(F.col("items"))).alias("p"))
     w = F.col("bound") if bound == "all" else F.least(F.col("p.a.n"), F.col("p.b.n"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from quiltgraph.functions.text import split_list
 from quiltgraph.operators.clean import layer_lookup
-from quiltgraph.params import COHORT_DEGREES, EDGE_FIELDS, MISSING, NODE_FIELDS
+from quiltgraph.params import (COHORT_DEGREES, COHORT_FIELDS, EDGE_FIELDS, MISSING,
+                               NODE_FIELDS)
 
 
 def _unpivot_shares(wide: DataFrame, keys: list[str], total: str, fields, prefix: str) -> DataFrame:
@@ -104,6 +105,41 @@ def node_completeness(nodes_clean: DataFrame, degrees=COHORT_DEGREES, fields=NOD
     return wide.select(F.inline(F.array(*rows)))
 
 
+def cohort_completeness(nodes_clean: DataFrame, by: str = "gender", values=("Female", "Male"),
+                        required: dict[str, str] | None = None, degrees=(0, *COHORT_DEGREES),
+                        fields=COHORT_FIELDS) -> DataFrame:
+    """Filled share per field for cohorts of rising stored degree, per value of the column ``by``.
+
+    ``required`` names columns and the value that each must have (persons, unless given). Every
+    cohort has its rows; an empty one has a null share.
+    """
+    chosen = F.col(by).isin(*values)
+    for column, value in (required or {"type": "Person"}).items():
+        chosen = chosen & (F.col(column) == value)
+    levels = F.array(*[F.lit(t).cast("bigint") for t in degrees])
+    reached = F.filter(levels, lambda t: F.col("degree") >= t)
+    counts = (nodes_clean.filter(chosen).select(by, F.explode(reached).alias("min_degree"), *fields)
+              .groupBy(by, "min_degree")
+              .agg(F.count(F.lit(1)).alias("n_nodes"), *[F.count(F.col(f)).alias(f"nn_{f}")
+                                                         for f in fields]))
+    grid = (nodes_clean.sparkSession.range(1)
+            .select(F.explode(F.array(*[F.lit(v) for v in values])).alias(by))
+            .select(by, F.explode(levels).alias("min_degree")))
+    wide = grid.join(counts, [by, "min_degree"], "left").fillna(0, ["n_nodes"])
+    return _unpivot_shares(wide, [by, "min_degree"], "n_nodes", fields, "nn_").select(
+        by, "min_degree", "field", "n_nodes", "share")
+
+
+def layer_letters_by_year(edges_merged: DataFrame) -> DataFrame:
+    """Distinct letters per layer and estimated year, and how many layers have that year.
+
+    Rows without a year count as a year of their own.
+    """
+    counts = edges_merged.groupBy(F.col("datasource").alias("layer"), "year").agg(
+        F.count_distinct("evt").alias("letters"))
+    return counts.withColumn("n_layers", F.count(F.lit(1)).over(Window.partitionBy("year")))
+
+
 def exclusive_nodes(layers: DataFrame, nodes_raw: DataFrame) -> DataFrame:
     """Per edge layer: node rows listing only it, node rows listing it, and their ratio."""
     counts = node_layer_counts(nodes_raw)

@@ -7,7 +7,7 @@ pass their own.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 # Columns of the edge snapshot, in their stored order.
 EDGE_COLUMNS = ["evt", "date", "datasource", "fonds", "year", "source", "target",
@@ -21,6 +21,21 @@ NODE_COLUMNS = ["person", "label", "type", "birthyear", "deathyear", "birthplace
 # Columns that identify one node row (a person repeats once per stored-count combination).
 NODE_KEY = ["person", "out_degree", "in_degree", "num_correspondences", "floruit"]
 
+
+
+@dataclass(frozen=True)
+class EdgeRoles:
+    """Which column of an edge table plays which part.
+
+    ``with_roles`` renames them to the defaults, so that every report takes any edge table.
+    """
+
+    letter: str = "evt"
+    sender: str = "source"
+    recipient: str = "target"
+    layer: str = "datasource"
+
+
 # Date precision classes produced by the date rules.
 DAY, YEAR, RANGE, OTHER = "YYYY.MM.DD", "YYYY", "YYYY-YYYY", "OTHER"
 MISSING = "MISSING"
@@ -61,6 +76,8 @@ COHORT_DEGREES = (1, 5, 10, 50, 100, 250, 500, 1000)
 EDGE_FIELDS = ("date", "language", "sending_place", "target_place")
 NODE_FIELDS = ("birthyear", "birthplace", "deathplace", "occupations", "gender", "links",
                "yoma_link", "nbf_link", "wiki_link")
+COHORT_FIELDS = ("birthyear", "deathyear", "birthplace", "deathplace", "occupations", "links",
+                 "yoma_link", "nbf_link", "wiki_link")
 
 
 @dataclass(frozen=True)
@@ -113,7 +130,6 @@ class Datatypes:
     date: str = "xsd:date"
     date_time: str = "xsd:dateTime"
     string_list: str = "xsd:string"
-    extra: tuple = field(default_factory=tuple)
 
 
 DATATYPES = Datatypes()

@@ -23,6 +23,11 @@ def union_letter_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return documents.letter_batches(inputs.result_docs(spark, data_dir))
 
 
+def harvest_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters that each request gained, lost or changed since its previous different result."""
+    return documents.harvest_changes(inputs.result_docs(spark, data_dir))
+
+
 def refresh_edges_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current edge table after applying the documents in arrival increments."""
     docs = inputs.result_docs(spark, data_dir)

@@ -8,14 +8,14 @@ from quiltgraph.operators import clean, graph
 from quiltgraph.sources.tables import read_table
 
 
-def edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def edges(spark: SparkSession, data_dir: str, required=("evt", "datasource")) -> DataFrame:
     """The raw edge snapshot (``letter_rows``)."""
-    return read_table(spark, data_dir, "letter_rows", required=["evt", "datasource"])
+    return read_table(spark, data_dir, "letter_rows", required)
 
 
-def nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+def nodes(spark: SparkSession, data_dir: str, required=("person", "sources")) -> DataFrame:
     """The raw node snapshot (``actor_rows``)."""
-    return read_table(spark, data_dir, "actor_rows", required=["person", "sources"])
+    return read_table(spark, data_dir, "actor_rows", required)
 
 
 def source_labels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from quiltgraph.functions.literals import typed_columns
 from quiltgraph.operators import (clean, components, duplicates, extract, graph, growth, matcher,
-                                  overlap, quality, rankings, validate)
-from quiltgraph.params import DAY, EDGE_COLUMNS, NODE_COLUMNS, YEAR
+                                  merging, overlap, quality, rankings, standing, validate)
+from quiltgraph.params import DAY, EDGE_COLUMNS, NODE_COLUMNS, NODE_KEY, YEAR, EdgeRoles
 from quiltgraph.plans import inputs
 from quiltgraph.session import new_output_dir
 from quiltgraph.sources.tables import write_and_reload
 
-NODE_KEY_COLS = ["person", "out_degree", "in_degree", "num_correspondences", "floruit"]
 CLEAN_EDGE_COLUMNS = EDGE_COLUMNS + ["short_sources", "date_type"]
 SPLIT_NODE_COLUMNS = NODE_COLUMNS + ["len_occupations", "len_links", "len_sources"]
 CLEAN_NODE_COLUMNS = SPLIT_NODE_COLUMNS + ["degree", "yoma_link", "nbf_link", "wiki_link"]
@@ -64,7 +63,7 @@ def total_degree(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per node row, the links of each identity-register family."""
     n = clean.link_families(clean.split_lists(inputs.nodes(spark, data_dir)))
-    return n.select(*NODE_KEY_COLS, "links", "yoma_link", "nbf_link", "wiki_link")
+    return n.select(*NODE_KEY, "links", "yoma_link", "nbf_link", "wiki_link")
 
 
 def clean_edge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,12 +80,13 @@ def clean_node_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_edge_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-flight checks of the edge snapshot."""
-    return validate.validate_edges(inputs.edges(spark, data_dir), inputs.source_labels(spark, data_dir))
+    return validate.validate_edges(inputs.edges(spark, data_dir, required=()),
+                                   inputs.source_labels(spark, data_dir))
 
 
 def validate_node_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pre-flight checks of the node snapshot."""
-    return validate.validate_nodes(inputs.nodes(spark, data_dir))
+    return validate.validate_nodes(inputs.nodes(spark, data_dir, required=()))
 
 
 # --- quality profiles ---------------------------------------------------------------------
@@ -130,6 +130,16 @@ def degree_by_layer_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.degree_by_layer_count(inputs.clean_nodes(spark, data_dir))
 
 
+def completeness_by_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled share of biographical fields of women and men at rising stored degree."""
+    return quality.cohort_completeness(inputs.clean_nodes(spark, data_dir))
+
+
+def layer_letters_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters per merged layer and estimated year."""
+    return quality.layer_letters_by_year(inputs.merged_edges(spark, data_dir))
+
+
 def stored_vs_observed_degree(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored letter counts against counts observed in the edges."""
     degrees = graph.node_degrees(inputs.multilayer_graph(spark, data_dir))
@@ -254,6 +264,32 @@ def duplicate_rule_precision(spark: SparkSession, data_dir: str) -> DataFrame:
                                                inputs.pair_reviews(spark, data_dir))
 
 
+def duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters linked by candidate groups of either precision, with their cluster."""
+    return merging.duplicate_clusters(inputs.clean_edges(spark, data_dir))
+
+
+def merged_letter_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per letter with the metadata of all sources that hold it; written as a table."""
+    return write_and_reload(spark, merging.merged_letters(inputs.clean_edges(spark, data_dir)),
+                            "merged_letters")
+
+
+def source_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metadata that each source has itself, and that other sources' records add."""
+    return merging.source_enrichment(inputs.clean_edges(spark, data_dir))
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters of which two sources state different metadata."""
+    return merging.duplicate_conflicts(inputs.clean_edges(spark, data_dir))
+
+
+def source_date_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two sources' dates agree, by day, month and year."""
+    return merging.source_date_agreement(inputs.clean_edges(spark, data_dir))
+
+
 # --- overlap ------------------------------------------------------------------------------
 
 def shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,10 +314,18 @@ def overlap_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overlap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dense lower-triangular overlap matrices in the report's layer order."""
-    edges_clean = inputs.labelled_edges(spark, data_dir)
-    order = overlap.report_layer_order(quality.layer_summary(edges_clean, inputs.nodes(spark, data_dir)))
-    return overlap.lower_triangle(order, overlap.shared_pairs(edges_clean), "pairs").unionByName(
-        overlap.lower_triangle(order, overlap.shared_edges(edges_clean), "letters"))
+    return overlap_matrix_of(spark, inputs.labelled_edges(spark, data_dir),
+                             inputs.nodes(spark, data_dir))
+
+
+def overlap_matrix_of(spark: SparkSession, edges_clean: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The overlap matrices; the layer order and the rows per pair are stored, as both need them."""
+    summary = quality.layer_summary(edges_clean, nodes)
+    order = write_and_reload(spark, overlap.report_layer_order(summary), "layer_order")
+    counts = write_and_reload(spark, overlap.pair_counts(edges_clean), "pair_counts")
+    return overlap.lower_triangle(order, overlap.shared_pairs(edges_clean, counts=counts), "pairs") \
+        .unionByName(overlap.lower_triangle(order, overlap.shared_edges(edges_clean, counts=counts),
+                                            "letters"))
 
 
 def layer_membership(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -361,6 +405,20 @@ def approx_growth_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth.approx_growth_quantiles(growth.both_directions(g, ml))
 
 
+def language_network_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of the networks of actors who write or read letters in several languages."""
+    letters = inputs.edges(spark, data_dir)
+    rows = letters.select("evt", "source", "target",
+                          F.explode(clean.stated_pieces("language")).alias("language"))
+    return layer_growth(spark, rows, EdgeRoles(layer="language"))
+
+
+def layer_growth(spark: SparkSession, edges: DataFrame, roles: EdgeRoles) -> DataFrame:
+    """Growth in both directions over any edge table and any column as its layers."""
+    g = write_and_reload(spark, graph.multilayer_edges(clean.with_roles(edges, roles)), "layer_graph")
+    return growth.both_directions(g, graph.multilayer_nodes(g))
+
+
 # --- components ---------------------------------------------------------------------------
 
 def actor_components(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -378,6 +436,11 @@ def component_merge_by_combining(spark: SparkSession, data_dir: str) -> DataFram
     return components.component_merge_by_combining(inputs.multilayer_graph(spark, data_dir))
 
 
+def actor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standing of every correspondent in the combined network."""
+    return standing.actor_pagerank(inputs.multilayer_graph(spark, data_dir))
+
+
 # --- extraction from the catalogue graph --------------------------------------------------
 
 def list_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,6 +501,11 @@ def extract_node_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_reload(spark, nodes, "node_snapshot")
 
 
+def actor_fact_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Actors of whom the sources state different types, life years or places."""
+    return extract.actor_fact_conflicts(inputs.triples(spark, data_dir))
+
+
 def type_literals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every triple with its object typed by its datatype."""
     t = inputs.triples(spark, data_dir)

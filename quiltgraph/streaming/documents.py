@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quiltgraph.params import WORD_FILES_SUFFIX
-from quiltgraph.sources.documents import (LETTER_QUERY, _bindings, decode, letter_batches,
-                                          quarantine)
+from quiltgraph.sources.documents import (LETTER_QUERY, decode, letter_batches, quarantine,
+                                          with_validity)
 
 DOC_SCHEMA = ("doc_id bigint, request_key string, query_name string, source_iri string, "
               "fetched_at timestamp, status int, body string")
@@ -74,14 +74,12 @@ def latest_updates(spark: SparkSession, log_dir: str, keys: list[str]) -> DataFr
 
 def fetch_monitor(docs: DataFrame, lateness: str = "3 days") -> DataFrame:
     """Per query and UTC hour: documents, failed documents and bindings of valid documents."""
-    arr = _bindings(F.col("body"))
-    valid = (F.col("status") == 200) & arr.isNotNull() & F.forall(
-        arr, lambda e: F.schema_of_variant(e).startswith("OBJECT"))
-    return (docs.withWatermark("fetched_at", lateness)
+    return (with_validity(docs.withWatermark("fetched_at", lateness))
             .groupBy("query_name", F.window("fetched_at", "1 hour").alias("w"))
             .agg(F.count(F.lit(1)).alias("docs"),
-                 F.count_if(~F.coalesce(valid, F.lit(False))).alias("failed"),
-                 F.sum(F.when(valid, F.array_size(arr)).otherwise(0)).cast("bigint").alias("bindings"))
+                 F.count("reason").alias("failed"),
+                 F.sum(F.coalesce(F.array_size("bindings"), F.lit(0))).cast("bigint")
+                 .alias("bindings"))
             .select("query_name", F.col("w.start").alias("window_start"),
                     F.col("w.end").alias("window_end"), "docs", "failed", "bindings"))
 
@@ -99,11 +97,11 @@ def stream_fetch_monitor(spark: SparkSession, source_dir: str, log_dir: str, che
 def layer_letter_counts(docs: DataFrame) -> DataFrame:
     """Running count of distinct letters per merged source label over letter documents."""
     rows = letter_batches(docs.filter(F.col("query_name") == LETTER_QUERY))
-    labelled = rows.filter(F.col("datasource").isNotNull() & F.col("evt").isNotNull()).select(
+    labelled = rows.filter(F.col("datasource").isNotNull()).select(
         F.replace(F.col("datasource"), F.lit(WORD_FILES_SUFFIX), F.lit("")).alias("datasource"),
         "evt")
     return (labelled.dropDuplicates(["datasource", "evt"]).groupBy("datasource")
-            .agg(F.count(F.lit(1)).alias("letters")))
+            .agg(F.count("evt").alias("letters")))
 
 
 def stream_layer_letter_counts(spark: SparkSession, source_dir: str, log_dir: str,
