@@ -3,8 +3,7 @@
 A document is one fetch of a logical request: ``(doc_id, request_key, query_name, fetched_at,
 status, body)``, where ``body`` is a query-result JSON document
 ``{"head": ..., "results": {"bindings": [{var: {type, value, datatype?, xml:lang?}}]}}``.
-Each body is parsed once, with a declared schema, so its size is bounded by a string only and each
-binding becomes a row.
+Each body is parsed with a declared schema, and each binding becomes a row.
 """
 
 from __future__ import annotations
