@@ -137,7 +137,8 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Scorer:
     for ids in texts_ids:
         seen.update({g for w in np.unique(ids).tolist() for g in grams_of(words[w][:200])})
     least = max(MIN_DOCS, MIN_SHARE * len(texts))
-    gram = {g: i for i, g in enumerate(g for g, n in seen.items() if n >= least)}
+    # Sorted, so that every run starts from the same vectors.
+    gram = {g: i for i, g in enumerate(sorted(g for g, n in seen.items() if n >= least))}
     del seen
     per_word = [np.array([gram[g] for g in grams_of(w[:200]) if g in gram], dtype=np.int32)
                 for w in words]
