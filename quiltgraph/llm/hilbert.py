@@ -9,7 +9,8 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     """Place of each row of ``cells`` (whole numbers below ``2**bits``) along the curve.
 
     Uses the bit transposition of J. Skilling, "Programming the Hilbert curve" (2004). Neighbours
-    on the curve are neighbours in space. Columns times ``bits`` may be 63 at most.
+    on the curve are neighbours in space. A place is a row of bytes, highest first, so places
+    compare like byte strings. ``bits`` may be 62 at most.
     """
     x = cells.T.astype(np.int64).copy()
     n = len(x)
@@ -26,8 +27,5 @@ def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
     for step in range(bits - 1, 0, -1):
         flip ^= np.where(x[n - 1] & (1 << step), (1 << step) - 1, 0)
     x ^= flip
-    key = np.zeros_like(x[0])
-    for step in range(bits - 1, -1, -1):
-        for i in range(n):
-            key = key << 1 | (x[i] >> step & 1)
-    return key
+    planes = [x[i] >> step & 1 for step in range(bits - 1, -1, -1) for i in range(n)]
+    return np.packbits(np.array(planes, dtype=np.uint8), axis=0).T

@@ -19,7 +19,9 @@ from pyspark.sql import functions as F
 from quiltgraph.llm.common import numbered
 from quiltgraph.llm.hilbert import hilbert_keys
 
-CURVES, DIMS, BITS = 16, 10, 6
+#: Cells are so fine that vectors which differ by a billionth of the data's range still get keys of
+#: their own: a curve orders a tight group by place, too, not by id.
+CURVES, DIMS, BITS = 16, 10, 32
 #: Vectors that fit the curves' ranges, and rows that a task compares queries with at once.
 SAMPLE, BLOCK = 2000, 1024
 
@@ -56,10 +58,10 @@ def curve_keys(sample: np.ndarray, seed: int) -> Column:
             columns = []
             for axes, low, span in curves if len(points) else []:
                 cells = (np.clip((points @ axes - low) / span, 0, 1 - 1e-9) * 2**BITS).astype(int)
-                columns.append(hilbert_keys(cells, BITS))
-            yield pa.array(list(np.stack(columns, 1)) if columns else [], pa.list_(pa.int64()))
+                columns.append([key.tobytes() for key in hilbert_keys(cells, BITS)])
+            yield pa.array(list(zip(*columns)), pa.list_(pa.binary()))
 
-    return F.arrow_udf(keys, "array<long>")
+    return F.arrow_udf(keys, "array<binary>")
 
 
 def closest(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,

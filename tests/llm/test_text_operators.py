@@ -178,3 +178,21 @@ def test_neighbours_against_brute_force(spark):
     assert hits >= 0.9 * 10 * len(got)
     assert [i for i, _ in got[100]] == list(range(101, 111))
     assert nearest(table.limit(0), F.lit(True)).collect() == []
+
+
+@pytest.mark.parametrize("spread", [0.001, 0.01])
+def test_neighbours_inside_a_large_group_of_near_copies(spark, spread):
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(6000, 64))
+    group = np.arange(0, 6000, 3)
+    points[group] = points[0] + spread * rng.normal(size=(2000, 64))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                  "vec_id long, embedding array<double>")
+    got = defaultdict(set)
+    for r in nearest(table, F.col("vec_id") % 60 == 0).collect():
+        got[r.query_id].add(r.vec_id)
+    hits = 0
+    for q in range(0, 6000, 60):
+        distance = ((points[group] - points[q]) ** 2).sum(1)
+        hits += len(got[q] & set(group[np.argsort(distance)[1:11]].tolist()))
+    assert hits >= 0.9 * 10 * 100, hits
