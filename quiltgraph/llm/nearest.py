@@ -84,8 +84,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, window: float = 0
             seed: int = 11, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """``(query_id, rank, id_col, score)``: the ``k`` nearest rows found for each query.
 
-    ``window`` is the share of all rows looked at on either side of a query on every curve. Data
-    without clusters needs a wide one; embeddings with clear clusters do with far less. ``score``
+    ``window`` is the share of all rows looked at on either side of a query on every curve, but
+    never fewer than ``4 * k`` rows, so small tables are compared as a whole. Data without clusters
+    needs a wide one; embeddings with clear clusters do with far less. ``score``
     is the Euclidean distance. Null, empty and zero vectors, those with a null or non-finite part,
     those of another length than most, and rows without an id take no part.
     """
@@ -106,7 +107,7 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, window: float = 0
     curves = (found.withColumn("keys", keys("vector"))
               .select("id", "vector", "asks", F.posexplode("keys").alias("curve", "key")))
     order = numbered(curves, "curve", ["curve", "key", "id", "asks"], "place", "curves")
-    reach = ceil(window * total)
+    reach = max(ceil(window * total), 4 * k)
     block = max(1, min(BLOCK, reach))
     placed = order.withColumn("block", F.floor(F.col("place") / block))
     around = F.sequence(F.col("block") - ceil(reach / block), F.col("block") + ceil(reach / block))

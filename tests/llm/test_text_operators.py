@@ -196,3 +196,15 @@ def test_neighbours_inside_a_large_group_of_near_copies(spark, spread):
         distance = ((points[group] - points[q]) ** 2).sum(1)
         hits += len(got[q] & set(group[np.argsort(distance)[1:11]].tolist()))
     assert hits >= 0.9 * 10 * 100, hits
+
+
+@pytest.mark.parametrize("n", [6, 12])
+def test_neighbours_in_a_small_table(spark, n):
+    points = np.random.default_rng(4).normal(size=(n, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)],
+                                  "vec_id long, embedding array<double>")
+    got = defaultdict(list)
+    for r in nearest(table, F.lit(True)).orderBy("query_id", "rank").collect():
+        got[r.query_id].append(r.vec_id)
+    assert got == {q: np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist()
+                   for q in range(n)}
