@@ -1,11 +1,13 @@
 """Reject low-quality texts by rules whose cutoffs are proven on labelled documents.
 
-A rule rejects a text when one of its measures reaches a cutoff. Cutoffs are chosen separately for
-each stratum (language). A cutoff is accepted only if, on the labelled good documents, an exact
-binomial test shows that it rejects at most the allowed share of good documents. The error
-probability is divided among all rules and strata (Bonferroni); within one rule, cutoffs are
-tested from the mildest on, and the first failure ends the search, which needs no further
-correction. A stratum with too few labels proves nothing, so there no rule rejects.
+A rule rejects a text when one of its measures lies too far above what is usual in the text's
+stratum (language). All rules of a stratum share one cutoff on the way from the usual value to 1,
+so the cutoff sets form one sequence from mild to strict. A set is accepted only if, on the
+labelled good documents, an exact binomial test shows that its rules together reject at most the
+allowed share of good documents. The error probability is divided among the strata (Bonferroni);
+within one stratum, the first failure ends the search, which needs no further correction. The
+usual value is what 95 % of good documents do not exceed, taken from a tenth of them that has no
+part in the tests. A stratum with too few labels proves nothing, so there no rule rejects.
 """
 
 from __future__ import annotations
@@ -24,8 +26,8 @@ RATES = {
     "dup_line_rate": "n_dup_lines / (n_dup_lines + n_words / 10)",
     "long_word_rate": "1 - 1 / (1 + word_chars / n_words / 8)",
 }
-#: Cutoffs tried for each rule: 1/STEPS, 2/STEPS, ..., 1.
-STEPS = 100
+#: Steps from the usual value of a measure to 1; one in USUAL good documents tells what is usual.
+STEPS, USUAL = 100, 10
 
 
 def with_repeat_words(found: DataFrame) -> DataFrame:
@@ -106,20 +108,32 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
     return F.exp(largest) * total
 
 
+def steps_above(name: str) -> Column:
+    """Whole steps that a text's rate lies above the usual one in the map ``usual``."""
+    usual = F.col("usual")[name]
+    return F.floor((F.expr(RATES[name]) - usual) / (1 - usual) * STEPS).cast("int")
+
+
 def choose_cutoffs(good: DataFrame, allowed: float, error: float) -> DataFrame:
-    """``(stratum, rule, cutoff)`` for each rule and stratum in which a cutoff is proven.
+    """``(of, usual, cutoff)`` for each stratum ``of`` in which a cutoff is proven.
 
-    ``good`` has ``stratum`` and the columns of RATES, one row for each labelled good document.
-    With probability ``1 - error``, every returned cutoff rejects at most the share ``allowed`` of
-    its stratum's good documents.
+    ``good`` has ``_id``, ``_stratum`` and the measures, one row for each labelled good document.
+    Rules reject texts that lie ``cutoff`` steps or more above ``usual``. With probability
+    ``1 - error``, in every stratum they together reject at most the share ``allowed`` of its good
+    documents.
     """
-    long = good.select("stratum", F.explode(F.create_map(*[
+    tells = F.pmod(F.xxhash64(F.lit("usual"), "_id"), F.lit(USUAL)) == 0
+    # Cut to three digits, so that a percentile keeps few values in memory and stays below 1.
+    usual = good.filter(tells).groupBy(F.col("_stratum").alias("of")).agg(F.create_map(*[
         x for name, rate in RATES.items()
-        for x in (F.lit(name), F.floor(F.expr(rate) * STEPS).cast("int"))])).alias("rule", "step"))
-    counts = long.groupBy("stratum", "rule", "step").agg(F.count(F.lit(1)).alias("n"))
-    each = Window.partitionBy("stratum", "rule")
-    n_tests = (counts.select("stratum").distinct()
-               .agg((F.count(F.lit(1)) * len(RATES)).alias("tests")))
+        for x in (F.lit(name), F.percentile(F.floor(F.expr(rate) * 1000) / 1000, 0.95))
+    ]).alias("usual"))
+    counts = (good.filter(~tells)
+              .join(F.broadcast(usual), F.col("_stratum").eqNullSafe(F.col("of")))
+              .groupBy("of", F.greatest(F.lit(0), *map(steps_above, RATES)).alias("step"))
+              .agg(F.count(F.lit(1)).alias("n")))
+    each = Window.partitionBy("of")
+    n_tests = usual.agg(F.count(F.lit(1)).alias("tests"))
     # The mildest cutoff above a value rejects what lies above it: only steps where documents lie
     # change the count, so a cutoff just above each such step stands for all up to the next.
     down = each.orderBy(F.desc("step"))
@@ -130,8 +144,9 @@ def choose_cutoffs(good: DataFrame, allowed: float, error: float) -> DataFrame:
                           .otherwise(binomial_tail(F.col("rejected"), F.col("total"), allowed)
                                      <= F.lit(error) / F.col("tests")))
               .withColumn("failed", F.max((~F.col("proven")).cast("int")).over(down)))
-    return (tested.filter("failed = 0").groupBy("stratum", "rule")
-            .agg(((F.min("step") + 1) / F.lit(STEPS)).alias("cutoff")))
+    proven = (tested.filter("failed = 0").groupBy(F.col("of").alias("_of"))
+              .agg((F.min("step") + 1).alias("cutoff")))
+    return usual.join(proven, F.col("of").eqNullSafe(F.col("_of"))).drop("_of")
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = None,
@@ -142,10 +157,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = N
     Returns the columns ``keep`` (``id_col`` alone by default), the measures, ``base_failed``
     (fewer than 50 words, or more than half of them in repeated windows), ``rejected_by`` (the
     rules that reject the text) and ``kept``. ``labels`` has ``(id_col, quality)``; 1 marks a good
-    document. The allowed share of rejected good documents is split evenly over the rules, so it
-    holds for all of them together. A null stratum is a stratum of its own; a text labelled both
-    ways counts as bad, and so not at all. Texts are measured once and stored with the columns
-    asked for.
+    document. The allowed share of rejected good documents holds for all rules together. A null
+    stratum is a stratum of its own; a text labelled both ways counts as bad, and so not at all.
+    Texts are measured once and stored with the columns asked for.
     """
     keep = keep or [id_col]
     packed = docs.select(F.struct(*keep).alias("_doc"), F.col(id_col).alias("_id"),
@@ -154,15 +168,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep: list[str] | None = N
         "n_words < 50 or 100 * n_repeat_words > 50 * n_words")), "text-measures")
     good = (labels.filter("quality is not null").groupBy(F.col(id_col).alias("_id"))
             .agg(F.min("quality").alias("q")).filter("q = 1")
-            .join(measured.filter("not base_failed").drop("_doc"), "_id")
-            .withColumnRenamed("_stratum", "stratum"))
-    cutoffs = (choose_cutoffs(good, allowed / len(RATES), error).groupBy("stratum")
-               .agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cuts"))
-               .withColumnRenamed("stratum", "of"))
-    judged = measured.join(cutoffs, F.col("_stratum").eqNullSafe(F.col("of")), "left")
+            .join(measured.filter("not base_failed").drop("_doc"), "_id"))
+    judged = measured.join(F.broadcast(choose_cutoffs(good, allowed, error)),
+                           F.col("_stratum").eqNullSafe(F.col("of")), "left")
     hits = F.array_compact(F.array(*[
-        F.when(F.expr(f"floor(({rate}) * {STEPS}) >= round(cuts['{name}'] * {STEPS})"),
-               F.lit(name)) for name, rate in RATES.items()]))
+        F.when(steps_above(name) >= F.col("cutoff"), F.lit(name)) for name in RATES]))
     return (judged.withColumn("rejected_by", F.when(F.col("base_failed"), F.array().cast(
                 "array<string>")).otherwise(hits))
             .withColumn("kept", ~F.col("base_failed") & (F.size("rejected_by") == 0))

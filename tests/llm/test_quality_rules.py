@@ -61,6 +61,21 @@ def test_rejects_junk_and_spares_good_texts(spark):
     assert by_id[9000].base_failed and by_id[9001].base_failed and not by_id[9000].kept
 
 
+def test_rules_in_languages_with_few_labels(spark):
+    # Made-up prose in four languages with 300 good labels each, and junk full of symbols.
+    rng = random.Random(3)
+
+    def text(i):
+        mark = "#" if i % 11 == 0 else ""
+        return " ".join(f"{rng.choice('abcdefgh')}{rng.randrange(900)}{mark}" for _ in range(80))
+    docs = [(i, text(i), "abcd"[i % 4]) for i in range(1320)]
+    labels = [(i, int(i % 11 != 0)) for i in range(1320)]
+    got = judge_quality(spark.createDataFrame(docs, "doc_id int, text string, lang string"),
+                        spark.createDataFrame(labels, "doc_id int, quality int")).collect()
+    assert not [r.doc_id for r in got if r.doc_id % 11 == 0 and r.kept]
+    assert sum(r.kept for r in got) >= 0.98 * 1200
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id int, text string, lang string")
     labels = spark.createDataFrame([], "doc_id int, quality int")
