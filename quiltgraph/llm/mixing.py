@@ -1,11 +1,12 @@
-"""Mix sources to target weights, exactly in words and without a shuffle of the texts.
+"""Mix sources to target weights, exactly in words.
 
 Every source is dealt into blocks by a hash of the document ids. Only the blocks' sizes travel to
 the driver. There, each source takes the blocks that its target needs: whole passes over the
 source, then blocks in random order that fit into what is left. A splitting tree deals the drawn
 blocks out to the output shards: each node divides the quota of every source between its two
 halves with a multivariate hypergeometric draw, so each shard is a fair sample of the whole mix.
-Within a source, shards take disjoint stretches of the permuted blocks.
+Within a source, shards take disjoint stretches of the permuted blocks. Texts are shuffled only when
+the mixed rows themselves are asked for.
 """
 
 from __future__ import annotations
@@ -123,10 +124,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 def mixed_rows(mixed: DataFrame, columns: list[str], seed: int = 7,
                id_col: str = "doc_id") -> DataFrame:
-    """The mix itself: a row for each copy that a shard takes, in random order within partitions.
+    """The mix itself: a row for each copy that a shard takes, shard after shard.
 
-    ``mixed`` comes from :func:`mix_sources`; the result has ``columns`` of it.
+    Rows of a shard are in random order. Partitions are stretches of the whole order, so written
+    files hold one shard after the other. ``mixed`` comes from :func:`mix_sources`; the result has
+    ``columns`` of it.
     """
+    order = ["_shard", F.xxhash64(F.lit(seed), F.col(id_col))]
     copies = mixed.withColumn("_shard", F.explode("shards"))
-    return (copies.sortWithinPartitions("_shard", F.xxhash64(F.lit(seed), F.col(id_col)))
-            .select(*columns))
+    return copies.repartitionByRange(*order).sortWithinPartitions(*order).select(*columns)

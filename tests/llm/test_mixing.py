@@ -43,5 +43,18 @@ def test_mixed_rows_repeat_documents(spark):
     assert copies == Counter({r.doc_id: len(r.shards) for r in mixed.collect() if r.shards})
 
 
+def test_mixed_rows_come_shard_after_shard(spark):
+    docs = corpus(spark).orderBy("source").collect()
+    mixed = mix_sources(spark.createDataFrame(docs, SCHEMA))
+    sizes, shards = Counter(), {}
+    for r in mixed.collect():
+        sizes.update(r.shards)
+        shards[r.doc_id] = r.shards
+    rows = iter(mixed_rows(mixed, ["doc_id"]).collect())
+    for shard in range(8):
+        assert all(shard in shards[next(rows).doc_id] for _ in range(sizes[shard]))
+    assert next(rows, None) is None
+
+
 def test_empty_table(spark):
     assert mix_sources(spark.createDataFrame([], SCHEMA)).collect() == []
