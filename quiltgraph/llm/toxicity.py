@@ -18,11 +18,18 @@ from pyspark.sql import functions as F
 
 #: Words in a passage, lengths of n-grams, and numbers in a vector.
 SPAN, GRAMS, DIM = 8, (3, 4, 5), 8
+#: Longest word. Texts without spaces are cut into words of this length.
+LONGEST = 200
 #: An n-gram counts when so many of the sampled documents have it, and at least so large a share of
 #: them; rarer ones only learn labels by heart.
 MIN_DOCS, MIN_SHARE = 5, 0.004
 
 
+def words_of(text: str) -> list[str]:
+    """The lower-case words of a text; pieces of a long one count as words of their own."""
+    return [w[i:i + LONGEST] for w in text.lower().split() for i in range(0, len(w), LONGEST)]
+
+
 def grams_of(word: str) -> list[str]:
     """The word with its ends marked, and its n-grams."""
     marked = f"<{word}>"
@@ -43,8 +50,7 @@ class Scorer:
     def word(self, word: str) -> float:
         found = self.known.get(word)
         if found is None:
-            grams = grams_of(word[:200]) if len(word) <= 200 else [
-                g for i in range(0, len(word), 200) for g in grams_of(word[i:i + 200])]
+            grams = grams_of(word)
             found = sum(map(self.weight.get, grams, [0.0] * len(grams))) / len(grams)
             if len(self.known) >= 500_000:
                 self.known.clear()
@@ -53,7 +59,7 @@ class Scorer:
 
     def worst(self, text: str) -> float:
         """Highest average of ``SPAN`` neighbouring words; short texts are filled up with 0."""
-        each = np.fromiter(map(self.word, text.lower().split()), float)
+        each = np.fromiter(map(self.word, words_of(text)), float)
         total = np.concatenate([np.zeros(SPAN), np.cumsum(each), np.full(SPAN - 1, each.sum())])
         return float((total[SPAN:] - total[:-SPAN]).max(initial=0.0) / SPAN)
 
@@ -126,7 +132,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Scorer:
     """
     rng = np.random.default_rng(seed)
     number: dict[str, int] = {}
-    texts_ids = [np.array([number.setdefault(w, len(number)) for w in t.lower().split()],
+    texts_ids = [np.array([number.setdefault(w, len(number)) for w in words_of(t)],
                           dtype=np.int32) for t in texts]
     if len(set(toxic)) < 2 or not number:
         return Scorer({}, 0.0, float(np.log((sum(toxic) + 0.5) / (len(toxic) - sum(toxic) + 0.5))))
@@ -135,16 +141,16 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Scorer:
     del number
     seen = Counter()
     for ids in texts_ids:
-        seen.update({g for w in np.unique(ids).tolist() for g in grams_of(words[w][:200])})
+        seen.update({g for w in np.unique(ids).tolist() for g in grams_of(words[w])})
     least = max(MIN_DOCS, MIN_SHARE * len(texts))
     # Sorted, so that every run starts from the same vectors.
     gram = {g: i for i, g in enumerate(sorted(g for g, n in seen.items() if n >= least))}
     del seen
-    per_word = [np.array([gram[g] for g in grams_of(w[:200]) if g in gram], dtype=np.int32)
+    per_word = [np.array([gram[g] for g in grams_of(w) if g in gram], dtype=np.int32)
                 for w in words]
     gram_ids = np.concatenate(per_word)
     of = np.repeat(np.arange(len(words)), [len(x) for x in per_word])
-    counts = np.array([len(grams_of(w[:200])) for w in words])
+    counts = np.array([len(grams_of(w)) for w in words])
     del per_word, words
     first = np.searchsorted(of, np.arange(len(counts) + 1))
     rows, label, owner = [], [], []

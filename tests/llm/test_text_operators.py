@@ -16,7 +16,7 @@ from quiltgraph.llm.nearest import nearest
 from quiltgraph.llm.passages import remove_repeated
 from quiltgraph.llm.queries import vocabulary
 from quiltgraph.llm.surrogates import luhn, replace_private, with_surrogates
-from quiltgraph.llm.toxicity import score_toxicity
+from quiltgraph.llm.toxicity import score_toxicity, train
 
 DOCS = "doc_id long, text string, size string, tokens string"
 PIECES = [" ", "  ", "\n", "\t", "a", " the", "'s", "12", "!?", "é", "<|endoftext|>", " ",
@@ -88,6 +88,20 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert [r.text for r in out] == clean and all(r.replaced == [] for r in out)
 
 
+def test_toxicity_in_texts_without_spaces():
+    # Made-up texts of 600 letters in one piece; those that count as toxic have a made-up insult late.
+    rng = random.Random(8)
+    texts = []
+    for i in range(600):
+        text = "".join(chr(0x4E00 + rng.randrange(300)) for _ in range(600))
+        at = rng.randrange(210, 380)
+        texts.append(text[:at] + "\u9f98\u9f99\u9f9a\u9f9b" + text[at:] if i % 3 == 0 else text)
+    toxic = [int(i % 3 == 0) for i in range(600)]
+    scorer = train(texts[:400], toxic[:400])
+    right = sum((scorer.score(t) >= 0.5) == y for t, y in zip(texts[400:], toxic[400:]))
+    assert right >= 190, right
+
+
 def test_toxicity_on_texts_held_out(spark):
     rng = random.Random(6)
     rows = []
