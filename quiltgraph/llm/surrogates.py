@@ -13,6 +13,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +51,11 @@ PRIVATE = re.compile(r"""
 """, re.X)
 KINDS = ("secret", "email", "ip", "card", "phone", "id")
 NAME = re.compile(r"\b(" + "|".join(TITLES) + r")\b\.?((?: [^\W\d_]+(?:-[^\W\d_]+)?){1,3})")
+#: A given name of GIVEN, or several, and the word after it. Starts with letters, which Python finds
+#: fast; whether a word starts there is checked on each match.
+LISTED = "(?:" + "|".join(n for names in GIVEN.values() for n in names) + ")"
+PERSON = re.compile(rf"{LISTED}(?: {LISTED})* [^\W\d_]{{2,}}(?:-[^\W\d_]+)?")
+WORD = re.compile(r"\b[^\W\d_]+(?:-[^\W\d_]+)?\b")
 TRIGGER = re.compile(r"[@\d=:]")
 ROUNDS = 8
 
@@ -148,17 +154,26 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[dict]]:
             kind = next(k for k in KINDS if m[k])
             start, end = m.span("value" if kind == "secret" else kind)
             found.append((start, end, kind, surrogate(kind, text[start:end], key)))
+    names = {}
     if any(t in text for t in TITLES):
-        names = {}
         for m in NAME.finditer(text):
             for word in m[2].split():
                 if not word[0].isupper():
                     break
                 names.setdefault(word, TITLES[m[1]])
-        if names:  # every mention of a person changes, with or without a title
-            for m in re.finditer(r"\b[^\W\d_]+(?:-[^\W\d_]+)?\b", text):
-                if m[0] in names:
-                    found.append((*m.span(), "name", name_surrogate(m[0], names[m[0]], key)))
+    people = [m for m in PERSON.finditer(text) if WORD.match(text, m.start())]
+    plain = set(WORD.findall(text)) if people else set()
+    for m in people:
+        full = list(takewhile(lambda w: w[0][0].isupper(), WORD.finditer(text, *m.span())))
+        gender = next(of for (of, _), listed in GIVEN.items() if full[0][0] in listed)
+        for w in full if len(full) > 1 else ():
+            found.append((*w.span(), "name", name_surrogate(w[0], gender, key)))
+            if w[0].lower() not in plain:  # else it may be a common word elsewhere
+                names.setdefault(w[0], gender)
+    if names:  # every mention of a person changes, with or without a title
+        for m in WORD.finditer(text):
+            if m[0] in names:
+                found.append((*m.span(), "name", name_surrogate(m[0], names[m[0]], key)))
     out, at, spans, length = [], 0, [], 0
     for start, end, kind, new in sorted(found):
         if start < at:

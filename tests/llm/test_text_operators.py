@@ -88,6 +88,20 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert [r.text for r in out] == clean and all(r.replaced == [] for r in out)
 
 
+def test_surrogates_for_names_without_a_title():
+    # Made-up people.
+    key = b"key"
+    titled, _ = replace_private("Mrs Mary Johnson wrote.", key)
+    plain, spans = replace_private("Mary Johnson wrote. Then Johnson left.", key)
+    assert plain.startswith(titled.removeprefix("Mrs ")) and "Johnson" not in plain
+    assert [s["kind"] for s in spans] == ["name"] * 3
+    text, _ = replace_private("The baker met Anna Maria Baker. Baker Street is near.", key)
+    assert "Maria" not in text and text.endswith("Baker Street is near.")
+    for same in ("Mary went home.", "Rosemary Johnson", "Mark the box. Paul", "xMary Johnson",
+                 "_Mary Johnson"):
+        assert replace_private(same, key) == (same, [])
+
+
 def test_toxicity_in_texts_without_spaces():
     # Made-up texts of 600 letters in one piece; those that count as toxic have a made-up insult late.
     rng = random.Random(8)
