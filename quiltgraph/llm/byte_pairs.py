@@ -3,33 +3,33 @@
 A word is held as a contiguous array of parts with the merge rank of each part and its neighbour.
 The smallest rank is looked for by scanning the array; that boundary is deleted and the ranks
 beside it are refreshed, until no pair can merge. This is fastest for the short words that texts
-consist of; a queue finds the smallest rank in unusually long ones. Results are the same as those
-of the library that publishes the vocabulary format.
+consist of; a queue finds the smallest rank in unusually long ones. Every distinct word of a block of
+texts is merged once. Results are the same as those of the library that publishes the vocabulary
+format.
 """
 
 from __future__ import annotations
 
 import heapq
 import json
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiltgraph.llm.word_pieces import blocks, encode_block
+
 #: Splits a text into words before merging, as the vocabulary was made for.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-SPACES = regex.compile(r"\s\s")
 #: Stands for a pair that never merges.
 NO_RANK = 1 << 60
 #: Words with more bytes use a queue instead of scanning.
 SCAN_LIMIT = 100
-#: Pieces of text that a task remembers, and their greatest length.
-CACHE_SIZE, CACHE_LENGTH = 600_000, 60
 
 
 def byte_letters() -> dict[str, int]:
@@ -45,7 +45,7 @@ class Codec:
     def __init__(self, vocabulary: str):
         data = json.loads(vocabulary)
         letters, ids = byte_letters(), data["model"]["vocab"]
-        self.bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
+        bytes_of = {i: bytes(letters[c] for c in token) for token, i in ids.items()}
         self.single = [0] * 256
         for c, b in letters.items():
             self.single[b] = ids[c]
@@ -54,12 +54,11 @@ class Codec:
         self.merge = {(ids[a], ids[b]): rank << 32 | ids[a + b]
                       for rank, (a, b) in enumerate(merges)}
         special = {t["content"]: t["id"] for t in data.get("added_tokens", [])}
-        self.bytes_of |= {i: content.encode() for content, i in special.items()}
-        self.special = {content: i.to_bytes(4, "little") for content, i in special.items()}
+        self.special = special
+        bytes_of |= {i: content.encode() for content, i in special.items()}
+        self.token_bytes = pa.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], pa.binary())
         self.special_pattern = regex.compile("|".join(
             regex.escape(t) for t in sorted(special, key=len, reverse=True))) if special else None
-        self.words: dict[str, bytes] = {}
-        self.after_space: dict[str, bytes] = {}
 
     def merge_word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -102,50 +101,41 @@ class Codec:
             offer(i)
         return [p for p in parts if p is not None]
 
-    def encode_word(self, word: str) -> bytes:
-        ids = self.merge_word(word.encode())
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def remember(self, known: dict[str, bytes], text: str, tokens: bytes) -> bytes:
-        if len(text) <= CACHE_LENGTH:
-            if len(known) >= CACHE_SIZE:
-                known.clear()
-            known[text] = tokens
-        return tokens
-
-    def encode_piece(self, piece: str) -> bytes:
-        known = self.words
-        return b"".join([known.get(w) or self.remember(known, w, self.encode_word(w))
-                         for w in WORDS.findall(piece)])
-
-    def _encode_after_space(self, piece: str) -> bytes:
-        known = self.after_space
-        return known.get(piece) or self.remember(known, piece, self.encode_piece(" " + piece))
-
-    def encode_ordinary(self, text: str) -> bytes:
-        """Tokens of a text without special tokens.
-
-        No word goes on beyond a space, so pieces between single spaces are encoded, and
-        remembered, one by one. Only in a run of white space does a word depend on more.
-        """
-        if SPACES.search(text):
-            return self.encode_piece(text)
-        first, *rest = text.split(" ")
-        return self.encode_piece(first) + b"".join(map(self._encode_after_space, rest))
-
-    def encode(self, text: str) -> bytes:
-        """Token ids of a whole text as little-endian unsigned 32-bit integers."""
+    def encode_ordinary(self, text: str) -> list[int]:
+        """Token ids of a text without special tokens."""
+        return [i for word in WORDS.findall(text) for i in self.merge_word(word.encode())]
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text."""
         if not self.special_pattern or not self.special_pattern.search(text):
             return self.encode_ordinary(text)
         out, at = [], 0
         for m in self.special_pattern.finditer(text):
-            out += [self.encode_ordinary(text[at:m.start()]), self.special[m[0]]]
+            out += [*self.encode_ordinary(text[at:m.start()]), self.special[m[0]]]
             at = m.end()
-        return b"".join([*out, self.encode_ordinary(text[at:])])
-
-    def decode(self, tokens: bytes) -> str:
-        ids = memoryview(tokens).cast("I")
-        return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
+        return out + self.encode_ordinary(text[at:])
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        ids, starts = encode_block(texts, lambda words: list(map(self.encode, words)),
+                                   [t.encode() for t in self.special])
+        return pa.Array.from_buffers(pa.binary(), len(texts), [
+            None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
+
+    def decode_texts(self, tokens: pa.Array) -> pa.Array:
+        """The text that each row of ids stands for; bytes that are no UTF-8 are replaced."""
+        tokens = tokens.fill_null(b"")
+        _, offsets, data = tokens.buffers()
+        starts = np.frombuffer(offsets, np.int32)[tokens.offset:tokens.offset + len(tokens) + 1]
+        ids = np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]].view("<u4")
+        pieces = self.token_bytes.take(pa.array(ids))
+        _, ends, joined = pieces.buffers()
+        ends = np.frombuffer(ends, np.int32)[(starts - starts[0]) // 4]
+        whole = pa.Array.from_buffers(pa.binary(), len(tokens), [None, pa.py_buffer(ends), joined])
+        try:
+            return whole.cast(pa.string())
+        except pa.ArrowInvalid:
+            return pa.array([b.decode("utf-8", "replace") for b in whole.to_pylist()], pa.string())
 
 
 @lru_cache(maxsize=2)
@@ -154,19 +144,30 @@ def codec(vocabulary: str) -> Codec:
     return Codec(vocabulary)
 
 
-def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
+                 decoded_col: str | None = None) -> DataFrame:
     """Add ``tokens``: the ids of each whole text as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is the content of a tokenizer's JSON file. A null text counts as empty and gets
-    no tokens. A column ``tokens`` of ``docs`` is replaced.
+    no tokens. With ``decoded_col``, the text that these tokens decode to is added too, in the same
+    pass. Columns of these names in ``docs`` are replaced.
     """
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
         for texts in batches:
-            yield pa.array([own.encode(t.as_py() or "") for t in texts], pa.binary())
+            tokens = [own.encode_texts(block) for block in blocks(texts)]
+            columns = {"tokens": pa.chunked_array(tokens, pa.binary()).combine_chunks()}
+            if decoded_col:
+                columns["decoded"] = pa.chunked_array(
+                    map(own.decode_texts, tokens), pa.string()).combine_chunks()
+            yield pa.StructArray.from_arrays(list(columns.values()), list(columns))
 
-    udf = F.arrow_udf(encode, "binary")
-    return docs.withColumn("tokens", udf(F.col(text_col)))
+    shape = "tokens binary, decoded string" if decoded_col else "tokens binary"
+    new = F.arrow_udf(encode, shape)(F.col(text_col))
+    coded = docs.withColumn("_coded", new).withColumn("tokens", F.col("_coded.tokens"))
+    if decoded_col:
+        coded = coded.withColumn(decoded_col, F.col("_coded.decoded"))
+    return coded.drop("_coded")
 
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, out_col: str = "decoded") -> DataFrame:
@@ -174,7 +175,7 @@ def decode_tokens(encoded: DataFrame, vocabulary: str, out_col: str = "decoded")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
         for tokens in batches:
-            yield pa.array([own.decode(t.as_py() or b"") for t in tokens], pa.string())
+            yield own.decode_texts(tokens)
 
     udf = F.arrow_udf(decode, "string")
     return encoded.withColumn(out_col, udf(F.col("tokens")))

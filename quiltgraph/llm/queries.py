@@ -7,14 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
+from quiltgraph.llm.byte_pairs import encode_texts
+from quiltgraph.llm.fill_middle import fill_in_middle, restore_texts
 from quiltgraph.llm.mixing import mix_sources
 from quiltgraph.llm.near_duplicates import group_texts
 from quiltgraph.llm.nearest import nearest
 from quiltgraph.llm.passages import remove_repeated
 from quiltgraph.llm.quality_rules import judge_quality
+from quiltgraph.llm.resampling import rank_by_importance
 from quiltgraph.llm.sharding import shard_by_bytes, with_sort_key
 from quiltgraph.llm.surrogates import with_surrogates
+from quiltgraph.llm.token_files import read_token_files, write_token_files
 from quiltgraph.llm.toxicity import score_toxicity as with_toxicity
 from quiltgraph.llm.url_rules import judge_urls
 from quiltgraph.sources.tables import read_table
@@ -62,8 +65,7 @@ def vocabulary(folder: str | None = None, name: str = "byte_bpe_50k.json") -> st
 def encode_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's tokens and of the text that they decode to."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
-    known = vocabulary()
-    return decode_tokens(encode_texts(docs, known).drop("text"), known).select(
+    return encode_texts(docs, vocabulary(), decoded_col="decoded").select(
         "doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),
         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -109,3 +111,26 @@ def remove_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return remove_repeated(docs).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document looks like the benchmark texts, and the twentieth that is drawn."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    target = read_table(spark, data_dir, "benchmark", ["text"])
+    return rank_by_importance(docs, target).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def fill_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's fill-in-the-middle example and of the text restored from it."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
+    return restore_texts(fill_in_middle(docs).drop("text")).select(
+        "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
+        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+
+
+def token_id_files(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:
+    """Write all documents as files of token ids, and check what the files give back."""
+    docs = read_table(spark, data_dir, "documents", ["doc_id", "text"])
+    files = write_token_files(docs, vocabulary(), end_id)
+    return read_token_files(files, dict(docs.dtypes)["doc_id"]).select(
+        "doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))

@@ -6,6 +6,7 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,15 +53,16 @@ def test_tokens_like_the_library():
     for _ in range(3000):
         text = "".join(rng.choice(PIECES) for _ in range(rng.randrange(14)))
         ids = library.encode(text, add_special_tokens=False).ids
-        tokens = own.encode(text)
-        assert np.frombuffer(tokens, "<u4").tolist() == ids
-        assert own.decode(tokens) == library.decode(ids, skip_special_tokens=False)
+        tokens = own.encode_texts(pa.array([None, text]))
+        assert np.frombuffer(tokens[1].as_py(), "<u4").tolist() == ids
+        assert own.decode_texts(tokens).to_pylist() == ["", library.decode(ids, skip_special_tokens=False)]
 
 
 def test_encoding_goes_back_and_forth(spark, copies):
     docs = spark.createDataFrame(copies, DOCS)
-    out = decode_tokens(encode_texts(docs, vocabulary()), vocabulary()).collect()
-    assert len(out) == len(copies) and all(r.decoded == (r.text or "") for r in out)
+    encoded = encode_texts(docs, vocabulary(), decoded_col="size")
+    out = decode_tokens(encoded, vocabulary()).collect()
+    assert len(out) == len(copies) and all(r.decoded == r.size == (r.text or "") for r in out)
     assert encode_texts(docs.limit(0), vocabulary()).collect() == []
 
 
