@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quiltgraph.llm.byte_pairs import decode_tokens, encode_texts
+from quiltgraph.llm.byte_pairs import encode_texts
 from quiltgraph.llm.common import stored
 from quiltgraph.llm.mixing import mix_sources, mixed_rows
 from quiltgraph.llm.near_duplicates import group_texts
@@ -46,8 +46,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents with their tokens, and whether these decode to the same text."""
-    known = vocabulary()
-    return (decode_tokens(encode_texts(docs, known), known)
+    return (encode_texts(docs, vocabulary(), decoded_col="decoded")
             .withColumn("n_tokens", (F.octet_length("tokens") / 4).cast("long"))
             .withColumn("decodes", F.col("decoded") == F.coalesce("text", F.lit("")))
             .drop("decoded"))
