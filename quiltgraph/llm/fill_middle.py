@@ -113,9 +113,9 @@ def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, spm_rate: in
     ``rate`` percent of the texts are cut; ``spm_rate`` percent of those start with the suffix (form
     ``spm``), the others with the prefix (``psm``). Seed and id decide, so every run agrees. The rest
     keep their text (``plain``), as do empty ones and those that contain a sentinel; a null text
-    counts as empty. Adds ``n_lines``, ``form``, ``output``, its ``output_sha256``, and the code
-    points ``prefix_chars`` and ``middle_chars`` (null if plain); columns of these names in ``docs``
-    are replaced.
+    counts as empty. Adds ``n_lines``, ``form``, ``output``, its ``output_sha256``, the code points
+    ``prefix_chars`` and ``middle_chars`` (null if plain), and ``restored_sha256`` of the text that
+    ``output`` and ``form`` give back; columns of these names in ``docs`` are replaced.
     """
     marks = tuple(s.encode() for s in sentinels)
 
@@ -124,14 +124,17 @@ def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, spm_rate: in
             rows = []
             for text, draw in zip(texts, draws):
                 n, form, pieces, prefix, middle = example(_view(text), draw.as_py(), rate, spm_rate, marks)
-                rows.append((n, form, b"".join(p.view() for p in pieces), digest(pieces), prefix, middle))
-            columns = zip(*rows) if rows else [[]] * 6
-            types = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.int64()]
+                output = b"".join(p.view() for p in pieces)
+                rows.append((n, form, output, digest(pieces), prefix, middle,
+                             digest(restore(output, form, marks))))
+            columns = zip(*rows) if rows else [[]] * 7
+            types = [pa.int64(), *[pa.string()] * 3, *[pa.int64()] * 2, pa.string()]
             yield pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
-    names = ["n_lines", "form", "output", "output_sha256", "prefix_chars", "middle_chars"]
+    names = ["n_lines", "form", "output", "output_sha256", "prefix_chars", "middle_chars",
+             "restored_sha256"]
     udf = F.arrow_udf(convert, "n_lines long, form string, output string, output_sha256 string, "
-                               "prefix_chars long, middle_chars long")
+                               "prefix_chars long, middle_chars long, restored_sha256 string")
     key = F.concat(F.lit(f"{seed}:"), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
     made = docs.withColumn("_example", udf(F.col(text_col), F.sha2(key.cast("binary"), 256)))
     return made.withColumns({n: F.col(f"_example.{n}") for n in names}).drop("_example")

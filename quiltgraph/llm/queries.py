@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltgraph.llm.byte_pairs import encode_texts
-from quiltgraph.llm.fill_middle import fill_in_middle, restore_texts
+from quiltgraph.llm.fill_middle import fill_in_middle
 from quiltgraph.llm.mixing import mix_sources
 from quiltgraph.llm.near_duplicates import group_texts
 from quiltgraph.llm.nearest import nearest
@@ -123,9 +123,9 @@ def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's fill-in-the-middle example and of the text restored from it."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "text"]).select("doc_id", "text")
-    return restore_texts(fill_in_middle(docs).drop("text")).select(
+    return fill_in_middle(docs).select(
         "doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256",
-        F.sha2(F.col("restored").cast("binary"), 256).alias("restored_sha256"))
+        "restored_sha256")
 
 
 def token_id_files(spark: SparkSession, data_dir: str, end_id: int = 2) -> DataFrame:

@@ -39,6 +39,7 @@ def test_examples_and_their_texts(spark):
                 r.doc_id, r.text, rate, spm_rate)
             assert r.output_sha256 == sha256(r.output.encode()).hexdigest()
             assert r.restored == (r.text or "")
+            assert r.restored_sha256 == sha256(r.restored.encode()).hexdigest()
     assert {r.form for r in got} == {"psm", "plain"}
 
 
