@@ -116,6 +116,12 @@ def normalize_dates(edges: DataFrame) -> DataFrame:
     return out.select(*[F.col("_date_text").alias(c) if c == "date" else F.col(c) for c in cols])
 
 
+def dated_edges(edges: DataFrame) -> DataFrame:
+    """Edges with canonical dates and their precision class, nothing else changed."""
+    return with_date_rules(edges.withColumnRenamed("date", "_raw_date"), raw="_raw_date",
+                           text_col="date").drop("_raw_date")
+
+
 def clean_edges(edges: DataFrame, source_labels: DataFrame,
                 sentinels: Sentinels = DEFAULT_SENTINELS) -> DataFrame:
     """The cleaned edge snapshot: merged layers, nulled sentinels, short labels, dates.

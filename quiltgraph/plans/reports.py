@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quiltgraph.functions.literals import typed_columns
-from quiltgraph.operators import (clean, components, duplicates, extract, graph, growth, matcher,
-                                  merging, overlap, quality, rankings, standing, validate)
+from quiltgraph.operators import (clean, cohesion, communities, components, coverage, duplicates,
+                                  extract, graph, growth, matcher, matching, merging, overlap,
+                                  quality, rankings, standing, timing, validate)
 from quiltgraph.params import DAY, EDGE_COLUMNS, NODE_COLUMNS, NODE_KEY, YEAR, EdgeRoles
 from quiltgraph.plans import inputs
 from quiltgraph.session import new_output_dir
@@ -290,6 +291,16 @@ def source_date_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.source_date_agreement(inputs.clean_edges(spark, data_dir))
 
 
+def near_date_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Letters that two sources probably both hold, with dates up to a week apart."""
+    return timing.near_date_duplicates(inputs.clean_edges(spark, data_dir))
+
+
+def match_actors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Persons who stand in the node table under two ids."""
+    return matching.match_actors(inputs.nodes(spark, data_dir))
+
+
 # --- overlap ------------------------------------------------------------------------------
 
 def shared_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,6 +359,16 @@ def layer_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap.layer_flow_matrix(inputs.nodes(spark, data_dir))
 
 
+def source_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order of sources in which each adds the most actors not yet covered."""
+    return coverage.source_cover(inputs.multilayer_graph(spark, data_dir))
+
+
+def unseen_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per sender, an estimate of the letters that no source holds."""
+    return coverage.unseen_letters(inputs.clean_edges(spark, data_dir))
+
+
 # --- growth -------------------------------------------------------------------------------
 
 def _stored_graph(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -441,6 +462,26 @@ def actor_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return standing.actor_pagerank(inputs.multilayer_graph(spark, data_dir))
 
 
+def correspondence_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of correspondents who mostly write to each other."""
+    return communities.correspondence_communities(inputs.multilayer_graph(spark, data_dir))
+
+
+def layer_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely knit each source's network is, and the combined one."""
+    return cohesion.layer_clustering(inputs.multilayer_graph(spark, data_dir))
+
+
+def actor_coreness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How deep every correspondent stands inside the combined network."""
+    return cohesion.actor_coreness(inputs.multilayer_graph(spark, data_dir))
+
+
+def reply_chains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dated letter with the next one that its recipient wrote back."""
+    return timing.reply_chains(clean.dated_edges(inputs.edges(spark, data_dir)))
+
+
 # --- extraction from the catalogue graph --------------------------------------------------
 
 def list_sources(spark: SparkSession, data_dir: str) -> DataFrame:
