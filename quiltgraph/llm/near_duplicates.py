@@ -31,6 +31,8 @@ BANDS, ROWS = 32, 4
 SLOTS = BANDS * ROWS
 #: Texts of each band that all others are compared with, and texts in a block.
 LEADERS, BLOCK = 4, 1000
+#: Rows of a block's overlaps that are judged at once.
+STRIP = 200
 VALUE_BITS = np.uint64(56)
 DRAW = ODD[8] * np.arange(1, SLOTS + 1, dtype=np.uint64)
 
@@ -149,14 +151,14 @@ def overlaps(sets: list[np.ndarray]) -> np.ndarray:
     owner, column = owner[common], often[column[common]]
     order = np.argsort(column, kind="stable")
     owner, column = owner[order], column[order]
-    total, width = np.zeros((len(sets), len(sets)), np.float32), 8192
+    total, width = np.zeros((len(sets), len(sets)), np.float32), 2048
     for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [start, start + width])
         has = np.zeros((len(sets), width), np.float32)
         has[owner[a:b], column[a:b] - start] = 1
         total += has @ has.T
     np.fill_diagonal(total, [len(x) for x in sets])
-    return total.astype(np.int64)
+    return total.astype(np.int32)
 
 
 def link_block(block: pa.Table, percent: int) -> pa.Table:
@@ -164,7 +166,6 @@ def link_block(block: pa.Table, percent: int) -> pa.Table:
     sets = [np.asarray(x.values) for x in block["items"]]
     nodes, sizes = block["node"].to_pylist(), np.array([len(x) for x in sets])
     both = overlaps(sets)
-    linked = 100 * both >= percent * (sizes[:, None] + sizes - both)
     root = {p: p for p in block["part"].to_pylist()}
 
     def find(x: int) -> int:
@@ -174,11 +175,15 @@ def link_block(block: pa.Table, percent: int) -> pa.Table:
 
     parts, out = np.unique(np.asarray(block["part"]), return_inverse=True)[1], []
     of = block["part"].to_pylist()
-    for i, j in np.argwhere(np.triu(linked & (parts[:, None] != parts), 1)).tolist():
-        a, b = find(of[i]), find(of[j])
-        if a != b:
-            root[a] = b
-            out.append((nodes[i], nodes[j]))
+    for top in range(0, len(sets), STRIP):  # few rows at a time, to keep the matrices small
+        some = slice(top, top + STRIP)
+        linked = 100 * both[some] >= percent * (sizes[some, None] + sizes - both[some])
+        linked &= parts[some, None] != parts
+        for i, j in np.argwhere(np.triu(linked, top + 1)).tolist():
+            a, b = find(of[top + i]), find(of[j])
+            if a != b:
+                root[a] = b
+                out.append((nodes[top + i], nodes[j]))
     return pa.table({k: pa.array([p[i] for p in out], pa.int64()) for i, k in enumerate("uv")})
 
 
