@@ -66,15 +66,19 @@ def curve_keys(sample: np.ndarray, seed: int) -> Column:
 
 def closest(queries: np.ndarray, ids: np.ndarray, rows: np.ndarray, row_ids: np.ndarray,
             k: int) -> Iterator[tuple[int, int, float]]:
-    """The ``k`` rows nearest to each query, by distance and then id; never one of its own id."""
+    """The ``k`` rows nearest to each query, by distance and then id; never one of its own id.
+
+    Every row as near as the last one that counts is measured exactly, however many these are.
+    """
     squares = (rows ** 2).sum(1)
+    most = min(len(rows), k + 1)
     for start in range(0, len(queries), 256):
         part = queries[start:start + 256]
         rough = squares - 2 * part @ rows.T
-        most = min(len(rows), 3 * k + 1)
-        picks = np.argpartition(rough, most - 1, axis=1)[:, :most]
-        for query, own, pick in zip(part, ids[start:start + 256], picks):
-            pick = pick[row_ids[pick] != own]
+        slack = 1e-9 * (squares.max() + (part ** 2).sum(1))  # far above the error of rounding
+        limits = np.partition(rough, most - 1, axis=1)[:, most - 1] + slack
+        for query, own, near, limit in zip(part, ids[start:start + 256], rough, limits):
+            pick = np.flatnonzero((near <= limit) & (row_ids != own))
             exact = np.sqrt(((rows[pick] - query) ** 2).sum(1))
             for i in np.lexsort((row_ids[pick], exact))[:k]:
                 yield own, row_ids[pick[i]], exact[i]

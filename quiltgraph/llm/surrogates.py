@@ -44,7 +44,8 @@ PRIVATE = re.compile(r"""
         (?P<value>[^\s"'<>]{8,}))
   | (?P<email>(?<![\w.+%-])[\w.+%-]++@[\w-]+(?:\.[\w-]+)+)
   | (?P<ip>(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)\.){3}(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)(?!\.?\d))
-  | (?P<card>(?<![\d.,-])(?:\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}|\d{13,19})(?![.,-]?\d))
+  | (?P<card>(?<![\d.,-])(?:\d{4}(?P<gap>[ -])\d{4}(?P=gap)\d{4}(?P=gap)\d{4}
+        |\d{4}[ -]\d{6}[ -]\d{5}|\d{13,19})(?![.,-]?\d))
   | (?P<phone>(?<![\w.,+-])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ ]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?![.,-]?\d)
         |(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,5}(?!\d))
   | (?P<id>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
@@ -57,6 +58,8 @@ LISTED = "(?:" + "|".join(n for names in GIVEN.values() for n in names) + ")"
 PERSON = re.compile(rf"{LISTED}(?: {LISTED})* [^\W\d_]{{2,}}(?:-[^\W\d_]+)?")
 WORD = re.compile(r"\b[^\W\d_]+(?:-[^\W\d_]+)?\b")
 TRIGGER = re.compile(r"[@\d=:]")
+#: Country calling codes of one and two digits; all others have three.
+CALLING_CODE = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 ROUNDS = 8
 
 
@@ -106,6 +109,12 @@ def luhn(digits: str) -> int:
     return -sum(x // 10 + x % 10 for x in doubled) % 10
 
 
+def is_card(digits: str) -> bool:
+    """True for a payment card's number: its first digit, length and check digit fit."""
+    return (digits[0] in "23456" and (len(digits) > 13 or digits[0] == "4")
+            and luhn(digits[:-1]) == int(digits[-1]))
+
+
 @lru_cache(maxsize=100_000)
 def surrogate(kind: str, value: str, key: bytes) -> str:
     """The surrogate of one value; kinds are the group names of PRIVATE."""
@@ -123,11 +132,13 @@ def surrogate(kind: str, value: str, key: bytes) -> str:
             return new.upper() if value.isupper() else new
         return disguise(value, [*LETTERS, DIGITS], key, kind)
     digits = re.sub(r"\D", "", value)
-    kept = len(re.match(r"\+(\d{1,3})\b|", value)[1] or "") if kind == "phone" else 0
+    kept = int(kind == "card")  # the card's network, or the country that a phone number names
+    if value.startswith("+"):
+        kept = CALLING_CODE.match(digits).end()
     body = digits[kept:-1] if kind == "card" else digits[kept:]
     new = digits[:kept] + "".join(map(str, permute(list(map(int, body)), [10] * len(body), key, kind)))
-    if kind == "card":  # a valid number stays valid, an invalid one as far off as it was
-        new += str((luhn(new) + int(digits[-1]) - luhn(digits[:-1])) % 10)
+    if kind == "card":
+        new += str(luhn(new))
     turn = iter(new)
     return re.sub(r"\d", lambda _: next(turn), value)
 
@@ -152,6 +163,8 @@ def replace_private(text: str, key: bytes) -> tuple[str, list[dict]]:
     if TRIGGER.search(text):
         for m in PRIVATE.finditer(text):
             kind = next(k for k in KINDS if m[k])
+            if kind == "card" and not is_card(re.sub(r"\D", "", m[0])):
+                continue
             start, end = m.span("value" if kind == "secret" else kind)
             found.append((start, end, kind, surrogate(kind, text[start:end], key)))
     names = {}

@@ -90,6 +90,31 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert [r.text for r in out] == clean and all(r.replaced == [] for r in out)
 
 
+def test_a_phone_number_has_one_surrogate_in_every_notation():
+    # Made-up numbers.
+    for code, notations in {
+            "1": ["+14075557710", "+1 (407) 555-7710", "+1 407 555 7710", "+1-407-555-7710",
+                  "(407) 555-7710", "407-555-7710"],
+            "49": ["+493055501234", "+49 30 5550 1234"],
+            "351": ["+351210555123", "+351 210 555 123"]}.items():
+        new = [replace_private(f"Call {n}.", b"key")[0] for n in notations]
+        assert len({re.sub(r"\D", "", n).removeprefix(code) for n in new}) == 1
+        assert all(re.sub(r"\d", "0", a) == re.sub(r"\d", "0", f"Call {b}.") and a != f"Call {b}."
+                   for a, b in zip(new, notations))
+        assert all(n.startswith(f"Call +{code}") for n in new if "+" in n)
+
+
+def test_only_numbers_with_a_check_digit_are_cards():
+    # Made-up card numbers, then a time stamp, an order number and one with a wrong check digit.
+    for card in ("4111111111111111", "5500-0000-0000-0004", "3400 000000 00009"):
+        new, spans = replace_private(f"Paid by {card}.", b"key")
+        digits = re.sub(r"\D", "", new)
+        assert [s["kind"] for s in spans] == ["card"] and card not in new
+        assert digits[0] == card[0] and luhn(digits[:-1]) == int(digits[-1])
+    for same in ("1700000000008", "1111111111111117", "4111 1111 1111 1112"):
+        assert replace_private(f"Number {same}.", b"key") == (f"Number {same}.", [])
+
+
 def test_surrogates_for_names_without_a_title():
     # Made-up people.
     key = b"key"
@@ -228,6 +253,16 @@ def test_neighbours_inside_a_large_group_of_near_copies(spark, spread):
     assert hits >= 0.9 * 10 * 100, hits
 
 
+def test_thousands_of_equally_near_vectors_rank_by_id(spark):
+    corners = np.array(np.meshgrid(*[[1.0, 3.0]] * 12)).reshape(12, -1).T
+    order = np.random.default_rng(5).permutation(len(corners))
+    rows = [(0, [2.0] * 12)] + [(i + 1, corners[at].tolist()) for i, at in enumerate(order)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest(table, F.col("vec_id") == 0, window=1).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == list(range(1, 11))
+    assert {r.score for r in got} == {np.sqrt(12)}
+
+
 @pytest.mark.parametrize("n", [6, 12])
 def test_neighbours_in_a_small_table(spark, n):
     points = np.random.default_rng(4).normal(size=(n, 8))
