@@ -20,15 +20,16 @@ class UnlabelledLayerError(RuntimeError):
 
 
 def with_roles(edges: DataFrame, roles: EdgeRoles) -> DataFrame:
-    """The four role columns of any edge table under the names that the reports use.
+    """The role columns of any edge table under the names that the reports use.
 
     One column may play several parts; other columns of the table are left out.
     """
+    dates = [] if roles.date is None else [F.col(roles.date).alias("date")]
     usual = EdgeRoles()
     return edges.select(F.col(roles.letter).alias(usual.letter),
                         F.col(roles.sender).alias(usual.sender),
                         F.col(roles.recipient).alias(usual.recipient),
-                        F.col(roles.layer).alias(usual.layer))
+                        F.col(roles.layer).alias(usual.layer), *dates)
 
 
 def stated_pieces(column: str, sentinels: Sentinels = DEFAULT_SENTINELS) -> Column:

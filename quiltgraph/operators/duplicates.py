@@ -43,20 +43,22 @@ def candidate_rows(edges_clean: DataFrame, date_class: str = DAY, same_sources:
 
 
 def find_duplicates(edges_clean: DataFrame, date_class: str = DAY, same_sources: bool = False,
-                    with_places: bool = False) -> DataFrame:
+                    with_places: bool = False, extra: tuple[str, ...] = ()) -> DataFrame:
     """One row per kept group with its layer list (repeats kept, sorted) and row counts.
 
-    With ``with_places`` the sending and target places are listed too, all three lists in
-    one row order (by layer, then places, nulls first).
+    With ``with_places`` the sending and target places are listed too, and the columns ``extra``
+    under their own names. All lists have one row order: by layer, then by these columns in turn,
+    nulls first.
     """
-    extra = ("sending_place", "target_place") if with_places else ()
-    rows = candidate_rows(edges_clean, date_class, same_sources, extra)
-    if with_places:
-        items = F.sort_array(F.collect_list(F.struct("datasource", "sending_place", "target_place")))
+    lists = {"sending_place": "sending_places", "target_place": "target_places"} if with_places else {}
+    lists |= {c: c for c in extra if c not in lists}
+    rows = candidate_rows(edges_clean, date_class, same_sources,
+                          tuple(c for c in lists if c != "evt"))
+    if lists:
+        items = F.sort_array(F.collect_list(F.struct("datasource", *lists)))
         g = rows.groupBy(*GROUP_KEY, "n_edges", "n_layers").agg(items.alias("_items"))
         return g.select(*GROUP_KEY, F.col("_items.datasource").alias("layers"), "n_edges",
-                        "n_layers", F.col("_items.sending_place").alias("sending_places"),
-                        F.col("_items.target_place").alias("target_places"))
+                        "n_layers", *[F.col(f"_items.{c}").alias(name) for c, name in lists.items()])
     g = rows.groupBy(*GROUP_KEY, "n_edges", "n_layers").agg(
         F.sort_array(F.collect_list("datasource")).alias("layers"))
     return g.select(*GROUP_KEY, "layers", "n_edges", "n_layers")

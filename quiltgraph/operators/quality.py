@@ -82,14 +82,18 @@ def date_precision(edges_clean: DataFrame, with_missing: bool = False) -> DataFr
 
 
 def node_completeness(nodes_clean: DataFrame, degrees=COHORT_DEGREES, fields=NODE_FIELDS,
-                      cohort_type: str = "Person") -> DataFrame:
-    """Filled share per field for all rows and for person cohorts of rising stored degree.
+                      required: dict[str, str] | None = None) -> DataFrame:
+    """Filled share per field for all rows and for cohorts of rising stored degree.
 
+    ``required`` names columns and the value that each cohort's rows must have (persons, unless
+    given).
     One pass with conditional counts for every (cohort, field); empty cohorts keep their rows
     with a null share.
     """
-    cohorts = [(0, F.lit(True))] + [
-        (t, (F.col("degree") >= t) & (F.col("type") == cohort_type)) for t in degrees]
+    chosen = F.lit(True)
+    for column, value in ({"type": "Person"} if required is None else required).items():
+        chosen = chosen & (F.col(column) == value)
+    cohorts = [(0, F.lit(True))] + [(t, (F.col("degree") >= t) & chosen) for t in degrees]
     aggs = []
     for i, (_, cond) in enumerate(cohorts):
         aggs.append(F.count_if(cond).alias(f"n_{i}"))

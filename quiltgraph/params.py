@@ -34,6 +34,8 @@ class EdgeRoles:
     sender: str = "source"
     recipient: str = "target"
     layer: str = "datasource"
+    #: Only needed by reports that compare dates.
+    date: str | None = None
 
 
 # Date precision classes produced by the date rules.

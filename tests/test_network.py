@@ -6,8 +6,8 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from quiltgraph.operators import components, duplicates, graph, growth, overlap
-from quiltgraph.params import DAY, YEAR
+from quiltgraph.operators import clean, components, duplicates, graph, growth, overlap, quality
+from quiltgraph.params import DAY, MISSING, OTHER, RANGE, YEAR, EdgeRoles
 
 COLS = ("evt string, source string, target string, datasource string, date string, "
         "date_type string, short_sources string, sending_place string, target_place string")
@@ -49,6 +49,43 @@ def test_duplicate_groups(edges):
     assert [(r["date"], r["layers"]) for r in year] == [("1851", ["B", "C"])]
 
 
+def test_duplicate_groups_list_further_columns(edges):
+    day = duplicates.find_duplicates(edges, DAY, extra=("evt", "date_type")).collect()
+    assert [(r["layers"], r["evt"], r["date_type"]) for r in day] == [
+        (["A", "A", "B"], ["e1", "e3", "e2"], [DAY] * 3)]
+
+
+def test_duplicates_in_a_table_with_other_names(spark):
+    rows = [("m1", "x", "y", "P", "4.3.1850"), ("m2", "x", "y", "Q", "1850-03-04"),
+            ("m3", "x", "y", "Q", "5.3.1850")]
+    table = spark.createDataFrame(rows, "id string, von string, an string, archive string, sent string")
+    named = clean.with_roles(table, EdgeRoles("id", "von", "an", "archive", date="sent"))
+    found = duplicates.find_duplicates(clean.dated_edges(named), DAY, extra=("evt",)).collect()
+    assert [(r["source"], r["layers"], r["evt"]) for r in found] == [("x", ["P", "Q"], ["m1", "m2"])]
+
+
+def test_date_precision(edges):
+    third = pytest.approx(1 / 3)
+    want = {("A", DAY): 0.4, ("A", RANGE): 0.2, ("A", OTHER): 0.2, ("A", YEAR): 0.2,
+            ("B", DAY): 0.5, ("B", YEAR): 0.5, ("C", DAY): pytest.approx(2 / 3), ("C", YEAR): third}
+    assert _dict(quality.date_precision(edges), ("layer", "date_type"), "share") == want
+    want |= {("B", k): third for k in (DAY, YEAR, MISSING)}
+    assert _dict(quality.date_precision(edges, with_missing=True), ("layer", "date_type"),
+                 "share") == want
+
+
+def test_node_completeness_of_any_cohort(spark):
+    nodes = spark.createDataFrame(
+        [(1, "Person", "Female", "x"), (5, "Person", "Male", None), (7, "Group", None, "y")],
+        "degree long, type string, gender string, place string")
+    def shares(**options):
+        found = quality.node_completeness(nodes, degrees=(2,), fields=["place"], **options)
+        return {r["min_degree"]: (r["n_nodes"], r["share"]) for r in found.collect()}
+    assert shares() == {0: (3, pytest.approx(2 / 3)), 2: (1, 0.0)}
+    assert shares(required={}) == {0: (3, pytest.approx(2 / 3)), 2: (2, 0.5)}
+    assert shares(required={"gender": "Female"})[2] == (0, None)
+
+
 def test_duplicate_pairs_sum_to_total(edges):
     pairs = duplicates.duplicate_pairs(edges)
     day = _dict(pairs.filter(F.col("precision") == "day"), ("layer_a", "layer_b"), "n_pairs")
@@ -69,6 +106,27 @@ def test_overlap(edges):
     assert overlap.overlap_total(overlap.shared_edges(edges)).first()["total"] == 3
 
 
+def test_overlap_matrix(spark, edges):
+    summary = spark.createDataFrame(
+        [("Archive A", "A", 5), ("Archive A (Word files)", "A", 1), ("Archive B", "B", 3),
+         ("Archive C", "C", 4), ("Archive D", "D", 2)], "layer string, short_label string, letters long")
+    cells = overlap.lower_triangle(overlap.report_layer_order(summary), overlap.shared_pairs(edges), "pairs")
+    rows = [tuple(r) for r in cells.orderBy("row_rank", "col_rank").collect()]
+    assert rows == [("pairs", 1, 1, "A", "A", 4),
+                    ("pairs", 2, 1, "C", "A", 1), ("pairs", 2, 2, "C", "C", 2),
+                    ("pairs", 3, 1, "B", "A", 1), ("pairs", 3, 2, "B", "C", 1), ("pairs", 3, 3, "B", "B", 2),
+                    *[("pairs", 4, i + 1, "D", label, 0) for i, label in enumerate("ACBD")]]
+
+
+def test_growth_quantiles(spark):
+    props = [(2, "sender", p) for p in (4.0, 1.0, 2.0, 1.5)] + [(3, "receiver", 3.0), (1, "sender", 1.0)]
+    rows = spark.createDataFrame(props, "source_rank long, type string, prop double")
+    exact = sorted(map(tuple, growth.growth_quantiles(rows).collect()))
+    assert exact == [(2, "sender", 4, 1.375, 1.75, 2.5), (3, "receiver", 1, 3.0, 3.0, 3.0)]
+    near = sorted(map(tuple, growth.approx_growth_quantiles(rows).collect()))
+    assert near == [(2, "sender", 4, 1.0, 1.5, 2.0), (3, "receiver", 1, 3.0, 3.0, 3.0)]
+
+
 def test_graph_measures(edges):
     g = graph.multilayer_edges(edges)
     assert g.count() == 8 and g.agg(F.sum("weight")).first()[0] == 11
