@@ -92,10 +92,14 @@ def pair_features(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def labelled_pairs(edges_clean: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Latest verdict per unordered reviewed pair as a 0/1 label, with its features."""
+    """Latest verdict per unordered reviewed pair as a 0/1 label, with its features.
+
+    Only reviewed letters are summarised, however many others the edge table holds.
+    """
     v = latest_verdicts(reviews).select(
         "evt_a", "evt_b", F.when(F.col("verdict") == "same", 1).otherwise(0).alias("label"))
-    return pair_features(v, letter_profiles(edges_clean))
+    reviewed = v.select(F.explode(F.array("evt_a", "evt_b")).alias("evt")).distinct()
+    return pair_features(v, letter_profiles(edges_clean.join(reviewed, "evt", "left_semi")))
 
 
 def _pipeline() -> Pipeline:

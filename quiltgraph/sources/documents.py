@@ -142,7 +142,9 @@ def harvest_changes(docs: DataFrame, query_name: str = LETTER_QUERY) -> DataFram
                 .agg(F.max("new.doc_id").alias("new_doc_id"), F.max("fetch").alias("old"))
                 .select("request_key", F.col("old.doc_id").alias("old_doc_id"), "new_doc_id"))
     chosen = compared.select("*", F.explode(F.array("old_doc_id", "new_doc_id")).alias("doc_id"))
-    rows = (letter_batches(letters, query_name).filter(F.col("evt").isNotNull())
+    # Only the two documents that a request compares are decoded into rows.
+    picked = letters.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    rows = (letter_batches(picked, query_name).filter(F.col("evt").isNotNull())
             .join(chosen, "doc_id"))
     is_new = F.col("doc_id") == F.col("new_doc_id")
     content = F.struct(*[c for c in EDGE_COLUMNS if c != "evt"])
