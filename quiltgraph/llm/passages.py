@@ -2,17 +2,23 @@
 
 A rolling hash cuts every text into overlapping phrases: a phrase holds the neighbouring
 ``LENGTH``-byte strings that share their smallest ``TRIGGER``-byte hash. Equal strings share that
-trigger wherever they stand, and inside a repeated passage whole phrases repeat. Spark sorts the
-phrases of all documents by trigger. That settles most of the corpus: a phrase is new, or an
-earlier document has all of it. Only where one trigger stands in different phrases, at the edges of
-a repeated passage, are the single strings of those phrases sorted too.
+trigger wherever they stand, and inside a repeated passage whole phrases repeat. So the corpus is a
+dictionary of different phrases and a parse, which tells the phrases of each document.
 
-Only hashes and document ids are exchanged for that, a few for every hundred bytes of text.
+Spark first sorts the parse by trigger and phrase. That settles most of the corpus: a phrase is
+new, or an earlier document has all of it. Only where one trigger stands in different phrases, at the
+edges of a repeated passage, do parts of phrases matter. Those entries of the dictionary meet by
+trigger, and a suffix array puts everything that starts in them in byte order, so equal strings stand
+side by side. No phrase ends within ``LENGTH`` bytes of a string's start, so the order of the
+dictionary's suffixes is that of the corpus to this depth, and what follows in the parse never counts.
+
+The parse travels as hashes and document ids, a few for every hundred bytes of text, and the
+ambiguous phrases as text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +32,8 @@ from quiltgraph.llm.hashing import BASE, BYTE, ODD, mix
 LENGTH, TRIGGER = 50, 20
 #: Triggers in a string; also the most strings in a phrase, so its two outer strings cover it.
 CHOICE = LENGTH - TRIGGER + 1
+#: Phrases of one trigger that are compared in one task; if there are more, their strings are dealt out.
+CROWD = 1000
 
 
 def rolling(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
@@ -72,12 +80,13 @@ class Phrases:
                        + (self.ends - starts).astype(np.uint64))
 
 
-def first_seen(keys: np.ndarray, ids: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
-    """One row for each different (id, document): whether an earlier document here has the id.
+def first_seen(keys: np.ndarray, ids: np.ndarray, docs: np.ndarray
+               ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One row for each different (id, document), and whether an earlier document here has the id.
 
     Such rows are ``known`` and need no comparison with other tasks; they get a key of their own.
-    However common a passage is, few rows of it then meet in one task. ``item`` is null where it is
-    the same as the key.
+    However common a passage is, few rows of it then meet in one task. Returns the places of the
+    rows, their keys and whether they are known.
     """
     order = np.lexsort((docs, ids))
     sorted_ids, sorted_docs = ids[order], docs[order]
@@ -86,42 +95,121 @@ def first_seen(keys: np.ndarray, ids: np.ndarray, docs: np.ndarray) -> pa.Record
     known = np.zeros(len(ids), bool)
     known[order] = ~new_id
     keep = np.sort(order[first])  # rows of one document stay together, which compresses better
-    keys, ids, docs, known = keys[keep], ids[keep], docs[keep], known[keep]
-    same = (keys == ids) & ~known
-    keys = np.where(known, mix(ids + docs.view(np.uint64) * ODD[42]), keys)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(keys.view(np.int64)), pa.array(ids.view(np.int64), mask=same), pa.array(docs),
-         pa.array(known)], ["key", "item", "id", "known"])
+    known = known[keep]
+    own = mix(ids[keep] + docs[keep].view(np.uint64) * ODD[42])
+    return keep, np.where(known, own, keys[keep]), known
 
 
 def _texts(column: pa.Array) -> Iterator[np.ndarray]:
     return (np.frombuffer((t.as_py() or "").encode(), np.uint8) for t in column)
 
 
-def _gather(pick: Callable[[Phrases, int, pa.RecordBatch], tuple[np.ndarray, np.ndarray]]
-            ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Task function: the keys and items that ``pick`` takes from each text of a batch."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found, docs = [], []
-            for i, (doc, data) in enumerate(zip(batch["id"].to_pylist(), _texts(batch["content"]))):
-                if len(data) >= LENGTH:
-                    found.append(pick(Phrases(data), i, batch))
-                    docs.append(np.full(len(found[-1][0]), doc, np.int64))
-            if docs:
-                keys, items = (np.concatenate(x) for x in zip(*found))
-                yield first_seen(keys, items, np.concatenate(docs))
-    return run
-
-
-def _strings_of(phrases: Phrases, i: int, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """The strings of those phrases that were asked for."""
-    asked = np.asarray(batch["open"][i].values).view(np.uint64)
-    at = np.flatnonzero(np.isin(phrases.ids, asked))
-    sizes = phrases.ends[at] - phrases.starts[at]
-    offset = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    strings = phrases.strings[np.repeat(phrases.starts[at], sizes) + offset]
-    return strings, strings
+def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The phrases of every document, by trigger."""
+    for batch in batches:
+        found = [(doc, Phrases(data)) for doc, data in zip(batch["id"].to_pylist(), _texts(batch["content"]))
+                 if len(data) >= LENGTH]
+        if found:
+            ids = np.concatenate([p.ids for _, p in found])
+            docs = np.repeat(np.array([d for d, _ in found], np.int64), [len(p.ids) for _, p in found])
+            keep, keys, known = first_seen(np.concatenate([p.keys for _, p in found]), ids, docs)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(keys.view(np.int64)), pa.array(ids[keep].view(np.int64)), pa.array(docs[keep]),
+                 pa.array(known)], ["key", "item", "id", "known"])
+
+
+def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of those phrases that were asked for, by trigger.
+
+    Phrases of a crowded trigger come as single strings, each by its own hash. ``shift`` is the
+    string's place in the phrase. A string that an earlier document of the batch has comes without
+    its text.
+    """
+    for batch in batches:
+        keys, items, docs, shifts, pieces = [], [], [], [], []
+        alone = []  # rows of single strings
+        for i, (doc, data) in enumerate(zip(batch["id"].to_pylist(), _texts(batch["content"]))):
+            if len(data) < LENGTH:
+                continue
+            own, text = Phrases(data), data.tobytes()
+            ids, places = np.unique(own.ids, return_index=True)
+            for name in ("open", "crowded"):
+                at = places[np.isin(ids, np.asarray(batch[name][i].values).view(np.uint64))]
+                starts, sizes, steps = own.starts[at], own.ends[at] - own.starts[at], 0
+                if name == "crowded":
+                    at = np.repeat(at, sizes)
+                    steps = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+                    starts, sizes = own.starts[at] + steps, np.ones(len(at), np.int64)
+                    alone.append(np.arange(len(at)) + len(pieces))
+                keys.append(own.strings[starts] if name == "crowded" else own.keys[at])
+                items.append(own.ids[at])
+                docs.append(np.full(len(at), doc, np.int64))
+                shifts.append(np.zeros(len(at), np.int64) + steps)
+                pieces += [text[a:b] for a, b in zip(starts.tolist(), (starts + sizes + LENGTH - 1).tolist())]
+        if not pieces:
+            continue
+        keys, items, docs, shifts = map(np.concatenate, (keys, items, docs, shifts))
+        alone = np.concatenate(alone)
+        # A string may stand in several phrases of a document, and each of them needs the answer.
+        order = alone[np.lexsort((docs[alone], keys[alone]))]
+        new = np.diff(keys[order], prepend=~keys[order][:1]) != 0
+        first = docs[order[new]][np.cumsum(new) - 1] if len(order) else docs[:0]
+        for at in order[docs[order] > first].tolist():
+            pieces[at] = None
+            keys[at] = items[at] + np.uint64(docs[at].view(np.uint64))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys.view(np.int64)), pa.array(docs), pa.array(items.view(np.int64)),
+             pa.array(shifts), pa.array(pieces, pa.binary())], ["key", "id", "item", "shift", "piece"])
+
+
+def suffix_order(data: np.ndarray, starts: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Suffix array to ``LENGTH`` bytes: the order of the strings at ``starts`` within their groups.
+
+    Also tells for each place of the order whether its string differs from the one before. Equal
+    strings keep their order.
+    """
+    eight = np.concatenate([data, np.zeros(8, np.uint8)]).astype(np.uint64)
+    for n in (1, 2, 4):  # each number then holds the next 2, 4 and 8 bytes, first byte highest
+        eight = eight[:-n] << np.uint64(8 * n) | eight[n:]
+    columns = [group, *(eight[starts + min(i, LENGTH - 8)] for i in range(0, LENGTH, 8))]
+    order = np.lexsort(columns[::-1])
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for column in columns:
+        new[1:] |= column[order[1:]] != column[order[:-1]]
+    return order, new
+
+
+def _repeated_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each phrase, which of its strings a document with a smaller id has, as bits.
+
+    Rows come by key and then document. The last key of a batch can go on in the next one, so its
+    rows stay as long as they hold strings of their own.
+    """
+    held = None
+    for batch in batches:
+        old = 0 if held is None else len(held)
+        rows = pa.Table.from_batches([batch] if held is None else [held, batch]).combine_chunks()
+        key, docs, items, shifts = (rows[c].to_numpy() for c in ("key", "id", "item", "shift"))
+        pieces = rows["piece"].to_pylist()
+        sizes = np.array([len(p) if p else 0 for p in pieces])
+        count = np.maximum(sizes - LENGTH + 1, 0)
+        owner = np.repeat(np.arange(len(rows)), count)
+        step = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count)
+        data = np.frombuffer(b"".join(p for p in pieces if p), np.uint8)
+        order, new = suffix_order(data, (np.cumsum(sizes) - sizes)[owner] + step, key[owner])
+        # Rows come in the order of documents, so the first of equal strings has the smallest id.
+        found, by = np.zeros(len(order), bool), docs[owner[order]]
+        if len(order):
+            found[order] = by[new][np.cumsum(new) - 1] < by
+        bits = np.bincount(owner, np.where(found, 2.0 ** step, 0), len(rows)).astype(np.int64)
+        bits = np.where(sizes > 0, bits, 1) << shifts
+        tell = np.flatnonzero(bits[old:]) + old
+        yield pa.RecordBatch.from_arrays([pa.array(x[tell]) for x in (docs, items, bits)], ["id", "item", "bits"])
+        own = np.zeros(len(rows), bool)
+        own[owner[order[new]]] = True
+        held = rows.filter(pa.array(own & (key == key[-1]))).combine_chunks() if len(rows) else None
+        held = held.to_batches()[0] if held is not None and len(held) else None
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,19 +217,24 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, spans, size = [], [], []
         for i, data in enumerate(_texts(batch["content"])):
-            seen, strings = (batch[c][i].values for c in ("seen", "strings"))
+            seen, parts = (batch[c][i].values for c in ("seen", "parts"))
             edges = np.zeros(0, np.int64)
-            if len(data) >= LENGTH and (seen is not None or strings is not None):
+            if len(data) >= LENGTH and (seen is not None or parts is not None):
                 own = Phrases(data)
                 change = np.zeros(len(data) + 1, np.int64)
                 if seen is not None:
                     at = np.isin(own.ids, np.asarray(seen).view(np.uint64))
                     np.add.at(change, own.starts[at], 1)
                     np.add.at(change, own.ends[at] + LENGTH - 1, -1)
-                if strings is not None:
-                    at = np.flatnonzero(np.isin(own.strings, np.asarray(strings).view(np.uint64)))
-                    np.add.at(change, at, 1)
-                    np.add.at(change, at + LENGTH, -1)
+                if parts is not None:
+                    items, of = np.unique(np.asarray(parts.field("item")).view(np.uint64), return_inverse=True)
+                    bits = np.zeros(len(items), np.int64)
+                    np.bitwise_or.at(bits, of, np.asarray(parts.field("bits")))
+                    at = np.flatnonzero(np.isin(own.ids, items))
+                    told = bits[np.searchsorted(items, own.ids[at]), None] >> np.arange(CHOICE) & 1
+                    places = (own.starts[at, None] + np.arange(CHOICE))[told == 1]
+                    np.add.at(change, places, 1)
+                    np.add.at(change, places + LENGTH, -1)
                 gone = np.cumsum(change[:-1]) > 0
                 edges = np.flatnonzero(np.diff(gone, prepend=False, append=False))
                 data = data[~gone]
@@ -169,23 +262,24 @@ def remove_repeated(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # texts once and reuses the exchange.
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("content"))
     named = texts.filter("id is not null")
-    items = "key long, item long, id long, known boolean"
-    phrases = named.mapInArrow(_gather(lambda p, i, b: (p.keys, p.ids)), items)
+    phrases = named.mapInArrow(_parse, "key long, item long, id long, known boolean")
     same, trigger = Window.partitionBy("key", "item"), Window.partitionBy("key")
+    is_new = ~F.col("known") & (F.col("first") == F.col("id"))
     judged = (phrases.repartition("key")
               .withColumn("first", F.min("id").over(same))
-              .withColumn("least", F.min("first").over(trigger))
-              .withColumn("most", F.max("first").over(trigger))
-              .withColumn("seen", F.col("known") | (F.col("first") < F.col("id")))
-              .filter("seen or least < most"))
+              .withColumns({"least": F.min("first").over(trigger), "most": F.max("first").over(trigger),
+                            "crowd": F.count_if(is_new).over(trigger) > CROWD})
+              .filter(~is_new | (F.col("least") < F.col("most"))))
     found = stored(judged.groupBy("id").agg(
-        F.collect_list(F.when(F.col("seen"), F.col("item"))).alias("seen"),
-        F.collect_list(F.when(~F.col("seen"), F.col("item"))).alias("open")), "repeated-phrases")
-    strings = (named.join(found.filter(F.size("open") > 0).select("id", "open"), "id")
-               .mapInArrow(_gather(_strings_of), items))
-    repeated = (strings.repartition("key").withColumn("first", F.min("id").over(trigger))
-                .filter(F.col("known") | (F.col("first") < F.col("id")))
-                .groupBy("id").agg(F.collect_list(F.coalesce("item", "key")).alias("strings")))
+        F.collect_list(F.when(~is_new, F.col("item"))).alias("seen"),
+        F.collect_list(F.when(is_new & ~F.col("crowd"), F.col("item"))).alias("open"),
+        F.collect_list(F.when(is_new & F.col("crowd"), F.col("item"))).alias("crowded")), "repeated-phrases")
+    asked = found.filter((F.size("open") > 0) | (F.size("crowded") > 0)).select("id", "open", "crowded")
+    repeated = (named.join(asked, "id")
+                .mapInArrow(_dictionary, "key long, id long, item long, shift long, piece binary")
+                .repartition("key").sortWithinPartitions("key", "id")
+                .mapInArrow(_repeated_strings, "id long, item long, bits long")
+                .groupBy("id").agg(F.collect_list(F.struct("item", "bits")).alias("parts")))
     told = (named.join(found.select("id", "seen"), "id", "left").join(repeated, "id", "left")
             .unionByName(texts.filter("id is null"), allowMissingColumns=True))
     return told.mapInArrow(_remove, "id long, n_bytes long, kept binary, "

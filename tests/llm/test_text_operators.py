@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from quiltgraph.llm import passages
 from quiltgraph.llm.byte_pairs import Codec, decode_tokens, encode_texts
 from quiltgraph.llm.near_duplicates import group_texts, overlaps
 from quiltgraph.llm.nearest import nearest
@@ -160,7 +161,10 @@ def test_toxicity_on_texts_held_out(spark):
     assert len({r.score for r in score_toxicity(docs, labels.limit(0)).collect()}) == 1
 
 
-def test_passages_like_a_set_of_all_strings(spark, copies):
+@pytest.mark.parametrize("crowd,batch", [(passages.CROWD, 10_000), (1, 7), (1, 10_000), (passages.CROWD, 3)])
+def test_passages_like_a_set_of_all_strings(spark, copies, monkeypatch, crowd, batch):
+    monkeypatch.setattr(passages, "CROWD", crowd)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
     got = defaultdict(list)
     for r in remove_repeated(spark.createDataFrame(copies, DOCS).repartition(5)).collect():
         got[r.doc_id].append((r.n_bytes, bytes(r.kept), [(s.start, s.end) for s in r.removed]))
@@ -180,6 +184,17 @@ def test_passages_like_a_set_of_all_strings(spark, copies):
         seen |= strings
     assert {i: sorted(v) for i, v in got.items()} == {i: sorted(v) for i, v in want.items()}
     assert remove_repeated(spark.createDataFrame([], DOCS)).collect() == []
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_suffixes_in_the_order_of_their_bytes():
+    rng = random.Random(9)
+    data = bytes(rng.choice(b"ab\x00\xff") for _ in range(60)) * 9
+    starts, group = np.arange(len(data) - 49), np.arange(len(data) - 49) % 2
+    order, new = passages.suffix_order(np.frombuffer(data, np.uint8), starts, group)
+    strings = [(g, data[i:i + 50]) for i, g in zip(starts.tolist(), group.tolist())]
+    assert order.tolist() == sorted(range(len(strings)), key=strings.__getitem__)
+    assert new.tolist() == [not i or strings[order[i]] != strings[order[i - 1]] for i in range(len(order))]
 
 
 def test_near_duplicates_like_comparing_all(spark, copies):
