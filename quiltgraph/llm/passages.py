@@ -107,12 +107,16 @@ def _texts(column: pa.Array) -> Iterator[np.ndarray]:
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The phrases of every document, by trigger."""
     for batch in batches:
-        found = [(doc, Phrases(data)) for doc, data in zip(batch["id"].to_pylist(), _texts(batch["content"]))
-                 if len(data) >= LENGTH]
-        if found:
-            ids = np.concatenate([p.ids for _, p in found])
-            docs = np.repeat(np.array([d for d, _ in found], np.int64), [len(p.ids) for _, p in found])
-            keep, keys, known = first_seen(np.concatenate([p.keys for _, p in found]), ids, docs)
+        keys, ids, docs = [], [], []
+        for doc, data in zip(batch["id"].to_pylist(), _texts(batch["content"])):
+            if len(data) >= LENGTH:
+                own = Phrases(data)  # holds a hash for every byte, so only one is kept at a time
+                keys.append(own.keys)
+                ids.append(own.ids)
+                docs.append(np.full(len(own.ids), doc, np.int64))
+        if ids:
+            keys, ids, docs = map(np.concatenate, (keys, ids, docs))
+            keep, keys, known = first_seen(keys, ids, docs)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys.view(np.int64)), pa.array(ids[keep].view(np.int64)), pa.array(docs[keep]),
                  pa.array(known)], ["key", "item", "id", "known"])
@@ -132,9 +136,12 @@ def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if len(data) < LENGTH:
                 continue
             own, text = Phrases(data), data.tobytes()
-            ids, places = np.unique(own.ids, return_index=True)
             for name in ("open", "crowded"):
-                at = places[np.isin(ids, np.asarray(batch[name][i].values).view(np.uint64))]
+                asked = np.asarray(batch[name][i].values).view(np.uint64)
+                if not len(asked):
+                    continue
+                at = np.flatnonzero(np.isin(own.ids, asked))
+                at = at[np.unique(own.ids[at], return_index=True)[1]]  # a text can repeat a phrase
                 starts, sizes, steps = own.starts[at], own.ends[at] - own.starts[at], 0
                 if name == "crowded":
                     at = np.repeat(at, sizes)
@@ -149,7 +156,7 @@ def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not pieces:
             continue
         keys, items, docs, shifts = map(np.concatenate, (keys, items, docs, shifts))
-        alone = np.concatenate(alone)
+        alone = np.concatenate([np.zeros(0, np.int64), *alone])
         # A string may stand in several phrases of a document, and each of them needs the answer.
         order = alone[np.lexsort((docs[alone], keys[alone]))]
         new = np.diff(keys[order], prepend=~keys[order][:1]) != 0
