@@ -36,32 +36,35 @@ CHOICE = LENGTH - TRIGGER + 1
 CROWD = 1000
 
 
-def rolling(data: np.ndarray, lengths: tuple[int, ...]) -> list[np.ndarray]:
-    """Hashes of all strings of each length, from those of lengths 1, 2, 4, ..."""
-    doubled, power, n = [BYTE[data]], [np.array([BASE])], 1
-    while 2 * n <= max(lengths):
-        last = doubled[-1]
-        doubled.append(last[:-n] * power[-1] + last[n:])
-        power.append(power[-1] * power[-1])
+def doubling(data: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Rolling hashes of all strings of 1, 2, 4, ... bytes, up to ``LENGTH``, each with its factor."""
+    levels, n = [(BYTE[data], np.array([BASE]))], 1
+    while 2 * n <= LENGTH:
+        last, power = levels[-1]
+        levels.append((last[:-n] * power + last[n:], power * power))
         n *= 2
-    out = []
-    for length in lengths:
-        total, at, count = None, 0, len(data) - length + 1
-        for i in range(len(doubled) - 1, -1, -1):
-            if length >> i & 1:
-                part = doubled[i][at:at + count]
-                total = part if total is None else total * power[i] + part
-                at += 1 << i
-        out.append(mix(total))
-    return out
+    return levels
+
+
+def hashes(levels: list[tuple[np.ndarray, np.ndarray]], length: int,
+           places: np.ndarray | None = None) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``places``, or at all."""
+    total, at, count = None, 0, len(levels[0][0]) - length + 1
+    for i in range(len(levels) - 1, -1, -1):
+        if length >> i & 1:
+            level, power = levels[i]
+            part = level[at:at + count] if places is None else level[places + at]
+            total = part if total is None else total * power + part
+            at += 1 << i
+    return mix(total)
 
 
 class Phrases:
     """The phrases of one text: ``[starts[i], ends[i])`` are the places of its strings."""
 
     def __init__(self, data: np.ndarray):
-        self.triggers, self.strings = rolling(data, (TRIGGER, LENGTH))
-        least, n = self.triggers, 1
+        self.levels = doubling(data)
+        least, n = hashes(self.levels, TRIGGER), 1
         while 2 * n <= CHOICE:
             least = np.minimum(least[:-n], least[n:])
             n *= 2
@@ -76,9 +79,13 @@ class Phrases:
             starts = np.repeat(starts, pieces) + (np.arange(pieces.sum()) - first) * CHOICE
         self.starts, self.ends = starts, np.append(starts[1:], len(least))
         self.keys = least[starts]
-        self.ids = mix(self.strings[starts] * ODD[40] + self.strings[self.ends - 1] * ODD[41]
+        self.ids = mix(self.strings(starts) * ODD[40] + self.strings(self.ends - 1) * ODD[41]
                        + (self.ends - starts).astype(np.uint64))
 
+    def strings(self, places: np.ndarray) -> np.ndarray:
+        """Hashes of the ``LENGTH``-byte strings at ``places``."""
+        return hashes(self.levels, LENGTH, places)
+
 
 def first_seen(keys: np.ndarray, ids: np.ndarray, docs: np.ndarray
                ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -148,7 +155,7 @@ def _dictionary(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     steps = np.arange(len(at)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
                     starts, sizes = own.starts[at] + steps, np.ones(len(at), np.int64)
                     alone.append(np.arange(len(at)) + len(pieces))
-                keys.append(own.strings[starts] if name == "crowded" else own.keys[at])
+                keys.append(own.strings(starts) if name == "crowded" else own.keys[at])
                 items.append(own.ids[at])
                 docs.append(np.full(len(at), doc, np.int64))
                 shifts.append(np.zeros(len(at), np.int64) + steps)
@@ -224,16 +231,16 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         kept, spans, size = [], [], []
         for i, data in enumerate(_texts(batch["content"])):
-            seen, parts = (batch[c][i].values for c in ("seen", "parts"))
+            seen, parts = (batch[c][i].values if batch[c][i].is_valid else [] for c in ("seen", "parts"))
             edges = np.zeros(0, np.int64)
-            if len(data) >= LENGTH and (seen is not None or parts is not None):
+            if len(data) >= LENGTH and (len(seen) or len(parts)):
                 own = Phrases(data)
                 change = np.zeros(len(data) + 1, np.int64)
-                if seen is not None:
+                if len(seen):
                     at = np.isin(own.ids, np.asarray(seen).view(np.uint64))
                     np.add.at(change, own.starts[at], 1)
                     np.add.at(change, own.ends[at] + LENGTH - 1, -1)
-                if parts is not None:
+                if len(parts):
                     items, of = np.unique(np.asarray(parts.field("item")).view(np.uint64), return_inverse=True)
                     bits = np.zeros(len(items), np.int64)
                     np.bitwise_or.at(bits, of, np.asarray(parts.field("bits")))
