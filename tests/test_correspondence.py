@@ -173,6 +173,16 @@ def test_matching_actors(spark, limit):
     assert len(got) == len(want) > 50 and set(got) == want
 
 
+def test_names_that_share_one_rare_piece_are_no_candidates(spark):
+    rng = random.Random(3)
+    rows = [(f"p{i:03}", "xyz" + "".join(rng.choices("abcdefghijklmnop", k=14)), [1800], []) for i in range(80)]
+    rows += [("q1", rows[0][1] + "e", [1800], []), ("q2", rows[1][1] + "e", [1801], [])]  # made-up names
+    profiles = spark.createDataFrame([(p, [n], b, d) for p, n, b, d in rows],
+                                     "person string, names array<string>, births array<long>, deaths array<long>")
+    pairs = {tuple(r) for r in matching.similar_name_candidates(profiles, 0.7).collect()}
+    assert ("p000", "q1") in pairs and len(pairs) < 10
+
+
 def test_empty_tables(spark):
     none, nobody = spark.createDataFrame([], EDGES), spark.createDataFrame([], NODES)
     network = graph.multilayer_edges(none)
