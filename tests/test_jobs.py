@@ -78,6 +78,13 @@ def test_matcher_learns_from_reviewed_letters_only(spark):
     assert sum(r.test_pairs for r in report) == 120 and all(r.auc == 1 for r in report)
 
 
+def test_fits_start_from_stored_features(spark, sf001, monkeypatch):
+    monkeypatch.setattr(matcher, "cross_fitted_scores", lambda labelled: labelled)
+    labelled = reports.score_duplicate_candidates(spark, sf001)
+    assert set(matcher.FEATURES) < set(labelled.columns)
+    assert not any("letter_rows" in file for file in labelled.inputFiles())
+
+
 def test_scores_on_held_out_reviews(spark, sf01):
     rows = reports.score_duplicate_candidates(spark, sf01).select("label", "score").collect()
     ranked = sorted(rows, key=lambda r: r.score)
