@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiltgraph.operators.numbering import dealt_by, numbered_links, stored
 from quiltgraph.session import checkpoint_dir
 
 
@@ -69,27 +70,28 @@ def actor_coreness(graph: DataFrame, steps_per_round: int = 3, max_rounds: int =
 
     Each actor starts from its number of neighbours and keeps lowering it to the largest k for which
     k neighbours stand at k or more. Values only ever fall, so they are exact once their sum stays the
-    same. Neighbours are counted per value: a hub is a few counts and no list of its neighbours.
+    same. Neighbours are counted per value: a hub is a few counts and no list of its neighbours. Links
+    stay where they are; a step only moves a number for each of them.
     """
-    checkpoint_dir(graph.sparkSession)
-    links = undirected_links(graph)
-    ways = links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))).checkpoint()
-    nodes = graph.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    linked = ways.groupBy(F.col("u").alias("node")).agg(F.count(F.lit(1)).alias("neighbours")).checkpoint()
+    letters, names = numbered_links(graph)
+    links = undirected_links(letters)
+    ways = dealt_by(links.unionByName(links.select(F.col("v").alias("u"), F.col("u").alias("v"))), "v")
+    linked = stored(ways.groupBy(F.col("v").alias("id")).agg(F.count(F.lit(1)).alias("neighbours")))
     state, total = linked.withColumnRenamed("neighbours", "k"), None
     downwards = Window.partitionBy("u").orderBy(F.desc("k"))
     for _ in range(max_rounds):
         for _ in range(steps_per_round):
-            state = (ways.join(state.withColumnRenamed("node", "v"), "v")
+            state = (ways.join(state.withColumnRenamed("id", "v"), "v").select("u", "k").repartition("u")
                      .groupBy("u", "k").agg(F.count(F.lit(1)).alias("n"))
                      .select("u", F.least("k", F.sum("n").over(downwards)).alias("k"))
-                     .groupBy(F.col("u").alias("node")).agg(F.max("k").alias("k")))
-        state = state.checkpoint()
+                     .groupBy(F.col("u").alias("id")).agg(F.max("k").alias("k")))
+        state = stored(state)
         before, total = total, state.agg(F.sum("k")).first()[0]
         if total == before:
             break
     else:
         raise RuntimeError("coreness did not converge")
-    return nodes.join(linked, "node", "left").join(state, "node", "left").select(
+    ways.unpersist()
+    return names.join(linked, "id", "left").join(state, "id", "left").select(
         "node", F.coalesce("neighbours", F.lit(0).cast("long")).alias("neighbours"),
         F.coalesce("k", F.lit(0).cast("long")).alias("coreness"))
