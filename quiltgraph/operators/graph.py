@@ -25,12 +25,12 @@ def multilayer_edges(edges_clean: DataFrame) -> DataFrame:
 
 
 def edge_arms(graph: DataFrame) -> DataFrame:
-    """Each graph edge as two rows, one per endpoint: ``(node, layer, w_in, w_out, arm)``."""
-    out_arm = graph.select(F.col("source").alias("node"), "layer",
-                           F.lit(0).cast("bigint").alias("w_in"), F.col("weight").alias("w_out"))
-    in_arm = graph.select(F.col("target").alias("node"), "layer",
-                          F.col("weight").alias("w_in"), F.lit(0).cast("bigint").alias("w_out"))
-    return out_arm.unionByName(in_arm)
+    """Each graph edge as two rows, one per endpoint: ``(node, layer, w_in, w_out)``."""
+    none = F.lit(0).cast("bigint")
+    arms = F.array(
+        F.struct(F.col("source").alias("node"), "layer", none.alias("w_in"), F.col("weight").alias("w_out")),
+        F.struct(F.col("target").alias("node"), "layer", F.col("weight").alias("w_in"), none.alias("w_out")))
+    return graph.select(F.inline(arms))
 
 
 def node_degrees(graph: DataFrame) -> DataFrame:

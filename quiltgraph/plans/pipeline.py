@@ -16,7 +16,7 @@ from quiltgraph.params import DAY, YEAR
 from quiltgraph.plans import inputs
 from quiltgraph.plans.reports import CLEAN_EDGE_COLUMNS, CLEAN_NODE_COLUMNS, overlap_matrix_of
 from quiltgraph.session import new_output_dir
-from quiltgraph.sources.tables import write_and_reload, write_table
+from quiltgraph.sources.tables import in_small_tasks, write_and_reload, write_table
 
 
 class ReportSet:
@@ -83,7 +83,8 @@ def write_connectivity_reports(spark: SparkSession, edges: DataFrame, nodes: Dat
     out.put("layer_similarity", overlap.layer_similarity(nodes))
     out.put("layer_flow_matrix", overlap.layer_flow_matrix(nodes))
     out.put("degree_by_layer_count", quality.degree_by_layer_count(clean.clean_nodes(nodes)))
-    letters = out.put("multilayer_edges", graph.multilayer_edges(labelled))
+    letters = out.put("multilayer_edges", graph.multilayer_edges(
+        in_small_tasks(labelled, "source", "target")))
     degrees = out.put("node_degrees", graph.node_degrees(letters))
     connecting = out.put("multilayer_nodes", graph.multilayer_nodes(letters))
     out.put("one_way_nodes", graph.one_way_nodes(connecting, degrees))

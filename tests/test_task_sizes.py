@@ -11,6 +11,32 @@ from quiltgraph.plans import pipeline, reports
 from quiltgraph.streaming.documents import DOC_SCHEMA, stream_fetch_monitor, stream_layer_letter_counts
 
 
+@pytest.fixture(scope="module")
+def many_letters(spark, tmp_path_factory):
+    """A data folder with 1,300,000 letters, which need six tasks."""
+    folder = str(tmp_path_factory.mktemp("letters"))
+    n = F.col("id")
+    spark.range(1_300_000).select(
+        n.cast("string").alias("evt"), (n % 1000).cast("string").alias("source"),
+        (n % 997).cast("string").alias("target"), F.when(n % 2 == 0, "A").otherwise("B").alias("datasource"),
+        F.lit("fi;sv").alias("language"),
+        *[F.lit("").alias(c) for c in ("date", "fonds", "year", "sending_place", "target_place")]).write.parquet(os.path.join(folder, "letter_rows.parquet"))
+    spark.createDataFrame([("A", "a", None), ("B", "b", None)],
+                          "datasource string, short_label string, merge_into string"
+                          ).write.parquet(os.path.join(folder, "source_labels.parquet"))
+    return folder
+
+
+def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, tmp_path):
+    people = spark.createDataFrame([("1", "A", 1, 1, 1)], "person string, sources string, out_degree bigint, "
+                                   "in_degree bigint, num_correspondences bigint")
+    people = people.select("*", *[F.lit("").alias(c) for c in NODE_COLUMNS if c not in people.columns])
+    pipeline.write_connectivity_reports(
+        spark, spark.read.parquet(f"{many_letters}/letter_rows.parquet"), people,
+        spark.read.parquet(f"{many_letters}/source_labels.parquet"), str(tmp_path / "out"))
+    assert len(spark.read.parquet(str(tmp_path / "out/multilayer_edges")).inputFiles()) == 6
+
+
 def test_communities_move_numbers(spark, monkeypatch):
     moved, kept = [], communities.kept
     monkeypatch.setattr(communities, "kept", lambda df, **c: moved.extend(df.dtypes) or kept(df, **c))
