@@ -74,14 +74,18 @@ def _last_of_each(binding: Column) -> Column:
     return F.when(repeated, F.map_from_entries(last)).otherwise(binding)
 
 
-def binding_rows(docs: DataFrame) -> DataFrame:
-    """One row per (valid document, binding), the binding as a map from variable to its members."""
+def binding_texts(docs: DataFrame) -> DataFrame:
+    """One row per (valid document, binding), the binding as a map from variable to its JSON text."""
     rows = (with_validity(docs)
             .select(*DOC_COLUMNS, F.posexplode_outer("bindings").alias("binding_no", "_texts"))
             .filter(F.col("binding_no").isNotNull()))
-    cells = F.transform_values(_last_of_each(F.col("_texts")),
-                               lambda _, text: F.from_json(text, CELL, STRICT_JSON))
-    return rows.select(*DOC_COLUMNS, "binding_no", cells.alias("binding"))
+    return rows.select(*DOC_COLUMNS, "binding_no", _last_of_each(F.col("_texts")).alias("texts"))
+
+
+def binding_rows(docs: DataFrame) -> DataFrame:
+    """One row per (valid document, binding), the binding as a map from variable to its members."""
+    cells = F.transform_values("texts", lambda _, text: F.from_json(text, CELL, STRICT_JSON))
+    return binding_texts(docs).select(*DOC_COLUMNS, "binding_no", cells.alias("binding"))
 
 
 def decode(docs: DataFrame) -> DataFrame:
@@ -93,9 +97,12 @@ def decode(docs: DataFrame) -> DataFrame:
                        F.col("cell.`xml:lang`").alias("lang"))
 
 
-def typed_variable(binding: Column, var: str) -> Column:
-    """A variable of a binding, typed by its datatype and written back as text (null if unbound)."""
-    cell = F.element_at(binding, F.lit(var))
+def typed_variable(texts: Column, var: str) -> Column:
+    """A variable of a binding, typed by its datatype and written back as text (null if unbound).
+
+    ``texts`` maps variables to their JSON texts; only that of ``var`` is parsed.
+    """
+    cell = F.from_json(F.element_at(texts, F.lit(var)), CELL, STRICT_JSON)
     value, datatype = cell["value"], cell["datatype"]
     return typed_text(value, datatype)
 
@@ -106,9 +113,9 @@ def letter_batches(docs: DataFrame, query_name: str = LETTER_QUERY) -> DataFrame
     Variables are aligned by name; unbound ones are null; rows of every fetch are kept.
     Each variable is read straight from its binding, so no shuffle is needed.
     """
-    b = binding_rows(docs.filter(F.col("query_name") == query_name))
+    b = binding_texts(docs.filter(F.col("query_name") == query_name))
     return b.select("doc_id", F.col("binding_no").cast("int"),
-                    *[typed_variable(F.col("binding"), c).alias(c) for c in EDGE_COLUMNS])
+                    *[typed_variable(F.col("texts"), c).alias(c) for c in EDGE_COLUMNS])
 
 
 def current_documents(docs: DataFrame, query_names: list[str]) -> DataFrame:

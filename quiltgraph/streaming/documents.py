@@ -30,9 +30,13 @@ DOC_SCHEMA = ("doc_id bigint, request_key string, query_name string, source_iri
               "fetched_at timestamp, status int, body string")
 
 
-def read_document_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Documents arriving as Parquet files in ``source_dir``, oldest files first."""
-    return (spark.readStream.schema(DOC_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+def read_document_stream(spark: SparkSession, source_dir: str, batch_bytes: int = 1 << 30) -> DataFrame:
+    """Documents arriving as Parquet files in ``source_dir``, oldest files first.
+
+    A batch takes all files that have arrived, up to ``batch_bytes`` bytes: its files are parsed side by
+    side, and the state is stored once for all of them.
+    """
+    return (spark.readStream.schema(DOC_SCHEMA).option("maxBytesPerTrigger", batch_bytes)
             .parquet(source_dir))
 
 

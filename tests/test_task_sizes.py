@@ -45,3 +45,17 @@ def test_communities_move_numbers(spark, monkeypatch):
     found = {r.node: r.community for r in communities.correspondence_communities(graph).collect()}
     assert found == {"a": "a", "b": "a", "c": "c", "d": "c"}
     assert moved and "string" not in {kind for _, kind in moved}
+
+
+@pytest.mark.parametrize("stream", [stream_layer_letter_counts])
+def test_waiting_files_are_one_batch(spark, tmp_path, stream):
+    body = ('{"results": {"bindings": [{"evt": {"type": "uri", "value": "e"}, '
+            '"datasource": {"type": "literal", "value": "A"}}]}}')
+    docs = spark.range(3).selectExpr("id doc_id", "'r' request_key", "'letters_by_source' query_name", "'s' source_iri",
+                                     "timestamp'2024-01-01 00:00:00' fetched_at", "200 status", f"'{body}' body")
+    docs.to(spark.createDataFrame([], DOC_SCHEMA).schema).repartition(3, "doc_id").write.option(
+        "maxRecordsPerFile", 1).parquet(str(tmp_path / "docs"))
+    log = str(tmp_path / "log")
+    assert stream(spark, str(tmp_path / "docs"), log, str(tmp_path / "checkpoint")).count() == 1
+    # A batch without files may follow, when the watermark moves.
+    assert spark.read.parquet(log).filter("_batch_id > 0").count() == 0
