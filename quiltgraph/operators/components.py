@@ -4,112 +4,121 @@ The algorithm alternates the *large-star* and *small-star* steps of Kiveris et a
 "Connected Components in MapReduce and Beyond" (SoCC 2014), which converge in O(log^2 n) rounds
 to a forest of stars, each centred on its component's smallest node. Each step is one grouped
 minimum and one join over the edge table, so no node's neighbourhood is ever gathered in one
-place. Several graphs are solved at once by keying every edge with its graph (``keys``).
-Lineage is cut each round with a reliable checkpoint in the cluster's checkpoint folder, so a
-lost executor recomputes at most one round.
+place. Each round is stored, so a lost executor recomputes at most one round.
+
+The rounds move every link again and again, so nodes with long ids get numbers first. Several graphs
+(``keys``) are solved at once: a node has a number of its own in each graph.
+
+Joins look up a table with one row per node or component. It is the one that is held in memory, so the
+many rows of a large component pass by without being sorted.
 
 Node ids compare as Spark strings, which is code point order.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quiltgraph.session import checkpoint_dir
-
+from quiltgraph.operators.numbering import stored
+from quiltgraph.sources.tables import small_tasks
 
-def _keyed_join(left: DataFrame, right: DataFrame, keys: list[str], left_col: str,
-                right_col: str, how: str) -> DataFrame:
-    """Join on the graph keys (null-safe) and one node column; right columns get a prefix."""
-    r = right.select(*[F.col(c).alias(f"r_{c}") for c in right.columns])
-    cond = left[left_col] == r[f"r_{right_col}"]
-    for k in keys:
-        cond = cond & left[k].eqNullSafe(r[f"r_{k}"])
-    return left.join(r, cond, how)
+NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
-def _min_lower(edges: DataFrame, keys: list[str]) -> DataFrame:
-    """Per (graph, hi): the smallest neighbour below it."""
-    return edges.groupBy(*keys, "hi").agg(F.min("lo").alias("m"))
+def _min_lower(edges: DataFrame) -> DataFrame:
+    """Per node ``hi``: the smallest neighbour below it."""
+    return edges.groupBy("hi").agg(F.min("lo").alias("m"))
 
 
-def _large_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+def _large_star(edges: DataFrame) -> DataFrame:
     """Link each node to the smallest node of the neighbourhood of each smaller neighbour."""
-    j = _keyed_join(edges, _min_lower(edges, keys), keys, "lo", "hi", "left")
-    return j.select(*keys, "hi", F.coalesce(F.col("r_m"), F.col("lo")).alias("lo")).distinct()
+    below = _min_lower(edges).withColumnRenamed("hi", "lo").hint("shuffle_hash")
+    return edges.join(below, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
 
 
-def _small_star(edges: DataFrame, keys: list[str]) -> DataFrame:
+def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    m = _min_lower(edges, keys)
-    j = _keyed_join(edges, m, keys, "hi", "hi", "inner")
-    moved = j.filter(F.col("lo") != F.col("r_m")).select(*keys, F.col("lo").alias("hi"),
-                                                          F.col("r_m").alias("lo"))
-    centre = m.select(*keys, "hi", F.col("m").alias("lo"))
-    return moved.unionByName(centre).distinct()
+    m = _min_lower(edges)
+    moved = (edges.join(m.hint("shuffle_hash"), "hi").filter("lo != m")
+             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return moved.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
 
 
-def _is_star_forest(edges: DataFrame, keys: list[str]) -> bool:
+def _is_star_forest(edges: DataFrame) -> bool:
     """True when no node is both a leaf and a centre and every leaf has one centre."""
-    ends = edges.select(*keys, F.col("hi").alias("node"), F.lit(1).alias("as_hi"),
-                        F.lit(0).alias("as_lo")) \
-        .unionByName(edges.select(*keys, F.col("lo").alias("node"), F.lit(0).alias("as_hi"),
-                                  F.lit(1).alias("as_lo")))
-    bad = (ends.groupBy(*keys, "node").agg(F.sum("as_hi").alias("h"), F.sum("as_lo").alias("l"))
+    ends = edges.select(F.inline(F.array(
+        F.struct(F.col("hi").alias("node"), F.lit(1).alias("as_hi"), F.lit(0).alias("as_lo")),
+        F.struct(F.col("lo").alias("node"), F.lit(0).alias("as_hi"), F.lit(1).alias("as_lo")))))
+    bad = (ends.groupBy("node").agg(F.sum("as_hi").alias("h"), F.sum("as_lo").alias("l"))
            .filter((F.col("h") > 1) | ((F.col("h") > 0) & (F.col("l") > 0))))
     return bad.limit(1).count() == 0
 
 
+def smallest_connected(links: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, centre)``: the smallest node connected to each node that is not the smallest itself."""
+    edges = stored(links.filter(F.col("u") != F.col("v"))
+                   .select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct())
+    for _ in range(max_rounds):
+        edges = stored(_small_star(_large_star(edges)))
+        if _is_star_forest(edges):
+            return edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre"))
+    raise RuntimeError("connected components did not converge")
+
+
+def _by_number(links: DataFrame, names: DataFrame, tasks: int) -> DataFrame:
+    """Links with the numbers of their ends in place of names."""
+    for end in ("u", "v"):
+        named = names.select(F.col("name").alias(end), F.col("id").alias(f"{end}_id"))
+        named = named.repartition(tasks, end).hint("shuffle_hash")
+        links = links.repartition(tasks, end).join(named, end).drop(end)
+    return links.select(F.col("u_id").alias("u"), F.col("v_id").alias("v"))
+
+
 def connected_components(links: DataFrame, nodes: DataFrame, keys: list[str] | None = None,
                          max_rounds: int = 100) -> DataFrame:
     """Component of every node: the smallest node id connected to it, and the component size.
 
     ``links`` has ``(*keys, u, v)`` undirected links (self-links are ignored); ``nodes`` has
     ``(*keys, node)`` and lists every node, including those without links. Returns
-    ``(*keys, node, component, size)``.
+    ``(*keys, node, component, size)``. Both are read more than once, so pass stored tables.
     """
     keys = list(keys or [])
-    checkpoint_dir(links.sparkSession)
-    edges = (links.filter(F.col("u") != F.col("v"))
-             .select(*keys, F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo"))
-             .distinct())
-    edges = edges.checkpoint()
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges, keys), keys).checkpoint()
-        if _is_star_forest(edges, keys):
-            break
+    if not keys and dict(nodes.dtypes)["node"] in NUMBERS:
+        names = nodes.select("node").distinct().withColumn("id", F.col("node"))
+        leaf = smallest_connected(links, max_rounds).withColumnRenamed("node", "id")
     else:
-        raise RuntimeError("connected components did not converge")
-    leaf = edges.select(*keys, F.col("hi").alias("node"), F.col("lo").alias("component"))
-    n = nodes.select(*keys, "node").distinct()
-    labelled = _keyed_join(n, leaf, keys, "node", "node", "left").select(
-        *keys, "node", F.coalesce(F.col("r_component"), F.col("node")).alias("component"))
-    sizes = labelled.groupBy(*keys, "component").agg(F.count(F.lit(1)).alias("size"))
-    return _keyed_join(labelled, sizes, keys, "component", "component", "inner").select(
-        *keys, "node", "component", F.col("r_size").alias("size"))
-
-
-def _graph_links(graph: DataFrame, per_layer: bool) -> tuple[DataFrame, DataFrame]:
-    key = F.col("layer") if per_layer else F.lit(None).cast("string")
-    links = graph.select(key.alias("layer"), F.col("source").alias("u"), F.col("target").alias("v"))
-    nodes = graph.select(key.alias("layer"), F.col("source").alias("node")).unionByName(
-        graph.select(key.alias("layer"), F.col("target").alias("node")))
-    return links, nodes
+        def name(node: str) -> Column:
+            # Structs compare field by field with null equal to null, so a graph's key may be null.
+            return F.struct(*keys, F.col(node).alias("node"))
+
+        tasks = small_tasks(nodes)
+        names = stored(nodes.select(name("node").alias("name")).repartition(tasks, "name").distinct()
+                       .withColumn("id", F.monotonically_increasing_id()))
+        linked = links.filter(F.col("u") != F.col("v")).select(name("u").alias("u"), name("v").alias("v"))
+        leaf = smallest_connected(_by_number(linked, names, tasks), max_rounds)
+        leaf = leaf.withColumnRenamed("node", "id").repartition(tasks, "id")
+        names = names.select("name.*", "id").repartition(tasks, "id")
+    found = names.join(leaf.hint("shuffle_hash"), "id", "left").select(
+        *keys, "node", F.coalesce("centre", "id").alias("centre"))
+    parts = found.groupBy("centre").agg(F.min("node").alias("component"), F.count(F.lit(1)).alias("size"))
+    return found.join(parts.hint("shuffle_hash"), "centre").select(*keys, "node", "component", "size")
 
 
 def actor_components(graph: DataFrame) -> DataFrame:
     """Components of the combined network: ``(node, component, size)``."""
-    links, nodes = _graph_links(graph, per_layer=False)
-    cc = connected_components(links.drop("layer"), nodes.drop("layer"))
-    return cc.select("node", "component", "size")
+    graph = stored(graph.select("source", "target"))
+    return connected_components(graph.toDF("u", "v"),
+                                graph.select(F.explode(F.array("source", "target")).alias("node")))
 
 
 def all_components(graph: DataFrame) -> DataFrame:
     """Components of every layer's own graph and of the combined graph (layer null), in one run."""
-    l1, n1 = _graph_links(graph, per_layer=True)
-    l2, n2 = _graph_links(graph, per_layer=False)
-    return connected_components(l1.unionByName(l2), n1.unionByName(n2), keys=["layer"])
+    graph = stored(graph.select("layer", "source", "target"))
+    links = graph.select(F.explode(F.array("layer", F.lit(None))).alias("layer"),
+                         F.col("source").alias("u"), F.col("target").alias("v"))
+    return connected_components(links, links.select("layer", F.explode(F.array("u", "v")).alias("node")),
+                                keys=["layer"])
 
 
 def components_per_layer(graph: DataFrame) -> DataFrame:

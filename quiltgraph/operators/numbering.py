@@ -10,7 +10,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiltgraph.sources.tables import write_and_reload
+from quiltgraph.session import new_output_dir
+from quiltgraph.sources.tables import write_and_reload, write_table
 
 # A row's number by Spark is that of its partition, and its place there in so many bits.
 _PLACE_BITS = 33
@@ -18,7 +19,8 @@ _PLACE_BITS = 33
 
 def stored(df: DataFrame) -> DataFrame:
     """Write a step's table, so that the next step starts from it."""
-    return write_and_reload(df.sparkSession, df, "network_step")
+    path = write_table(df, new_output_dir(df.sparkSession, "network_step"))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def numbered(nodes: DataFrame) -> DataFrame:

@@ -37,6 +37,17 @@ def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, t
     assert len(spark.read.parquet(str(tmp_path / "out/multilayer_edges")).inputFiles()) == 6
 
 
+@pytest.mark.parametrize("report", ["component_merge_by_combining"])
+def test_components_move_numbers(spark, monkeypatch, report):
+    moved, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: moved.append(dict(df.dtypes)) or stored(df))
+    graph = spark.createDataFrame([("b", "a", "A", 1), ("c", "b", "B", 1), ("d", "d", "A", 1)],
+                                  "source string, target string, layer string, weight bigint")
+    assert getattr(components, report)(graph).count() > 0
+    rounds = [t for t in moved if "hi" in t]
+    assert len(rounds) > 1 and all(t == {"hi": "bigint", "lo": "bigint"} for t in rounds)
+
+
 def test_communities_move_numbers(spark, monkeypatch):
     moved, kept = [], communities.kept
     monkeypatch.setattr(communities, "kept", lambda df, **c: moved.extend(df.dtypes) or kept(df, **c))
