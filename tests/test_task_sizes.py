@@ -58,7 +58,7 @@ def test_communities_move_numbers(spark, monkeypatch):
     assert moved and "string" not in {kind for _, kind in moved}
 
 
-@pytest.mark.parametrize("stream", [stream_layer_letter_counts])
+@pytest.mark.parametrize("stream", [stream_fetch_monitor, stream_layer_letter_counts])
 def test_waiting_files_are_one_batch(spark, tmp_path, stream):
     body = ('{"results": {"bindings": [{"evt": {"type": "uri", "value": "e"}, '
             '"datasource": {"type": "literal", "value": "A"}}]}}')
