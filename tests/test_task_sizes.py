@@ -27,6 +27,12 @@ def many_letters(spark, tmp_path_factory):
     return folder
 
 
+@pytest.mark.parametrize("report", ["multilayer_nodes"])
+def test_letters_are_dealt_to_small_tasks(spark, many_letters, capsys, report):
+    getattr(reports, report)(spark, many_letters).explain()
+    assert "hashpartitioning(source#" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
+
+
 def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, tmp_path):
     people = spark.createDataFrame([("1", "A", 1, 1, 1)], "person string, sources string, out_degree bigint, "
                                    "in_degree bigint, num_correspondences bigint")
