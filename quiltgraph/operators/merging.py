@@ -2,7 +2,7 @@
 
 Letters are linked when they lie in one candidate group, and links chain. Each letter is linked
 to the smallest letter of its group instead of to every other one, so a group of ``n`` letters
-gives ``n - 1`` links.
+gives ``n - 1`` links. Cleaned letters are stored first, as several steps read them.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from quiltgraph.operators.clean import stated_pieces
 from quiltgraph.operators.components import connected_components
 from quiltgraph.operators.duplicates import GROUP_KEY, precision_rows
+from quiltgraph.operators.numbering import stored
 from quiltgraph.params import DAY, YEAR
 
 LIST_COLUMNS = {"sending_places": "sending_place", "target_places": "target_place",
@@ -27,10 +28,10 @@ def letter_clusters(group_rows: DataFrame) -> DataFrame:
 
     ``group_rows`` has a group id ``_gid`` and a letter ``evt``; the cluster is its smallest letter.
     """
-    members = group_rows.select("_gid", "evt").distinct()
+    members = stored(group_rows.select("_gid", "evt").distinct())
     smallest = members.groupBy(F.col("_gid").alias("_group")).agg(F.min("evt").alias("v"))
-    links = (members.join(smallest, members["_gid"] == smallest["_group"])
-             .filter(F.col("evt") != F.col("v")).select(F.col("evt").alias("u"), "v"))
+    links = stored(members.join(smallest, members["_gid"] == smallest["_group"])
+                   .filter(F.col("evt") != F.col("v")).select(F.col("evt").alias("u"), "v"))
     ends = links.select(F.explode(F.array("u", "v")).alias("node"))
     return connected_components(links, ends).select(
         F.col("node").alias("evt"), F.col("component").alias("cluster"),
@@ -42,6 +43,7 @@ def duplicate_clusters(edges_clean: DataFrame) -> DataFrame:
 
     ``n_layers`` counts the layers of all rows of the cluster's letters, dated or not.
     """
+    edges_clean = stored(edges_clean.select("evt", "datasource", "date_type", *GROUP_KEY))
     clusters = letter_clusters(precision_rows(edges_clean))
     held = edges_clean.select("evt", "datasource").distinct().join(clusters, "evt")
     layers = held.groupBy("cluster").agg(F.count_distinct("datasource").alias("n_layers"))
@@ -54,6 +56,7 @@ def with_merged_letter(edges_clean: DataFrame) -> DataFrame:
     Letters are the same when they share sender, recipient and day across layers; rows without a
     sender or recipient link nothing.
     """
+    edges_clean = stored(edges_clean)
     known = edges_clean.filter(F.col("source").isNotNull() & F.col("target").isNotNull())
     clusters = letter_clusters(precision_rows(known, ("day",))).select("evt", "cluster")
     return edges_clean.join(clusters, "evt", "left").withColumn(

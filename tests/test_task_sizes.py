@@ -54,6 +54,16 @@ def test_components_move_numbers(spark, monkeypatch, report):
     assert len(rounds) > 1 and all(t == {"hi": "bigint", "lo": "bigint"} for t in rounds)
 
 
+@pytest.mark.parametrize("report", ["merged_letters"])
+def test_cleaned_letters_are_read_once(spark, tmp_path, report):
+    columns = ["evt", "datasource", "date", "date_type", "source", "target", "fonds", "year", "sending_place",
+               "target_place", "language"]
+    rows = [(e, d, "01-01-1850", DAY, "s", "t", None, "1850", "X", "Y", "fi") for e, d in ("1A", "2B")]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(str(tmp_path / "letters"))
+    letters = spark.read.parquet(str(tmp_path / "letters"))
+    assert not set(letters.inputFiles()) & set(getattr(merging, report)(letters).inputFiles())
+
+
 def test_communities_move_numbers(spark, monkeypatch):
     moved, kept = [], communities.kept
     monkeypatch.setattr(communities, "kept", lambda df, **c: moved.extend(df.dtypes) or kept(df, **c))
