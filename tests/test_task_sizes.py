@@ -27,7 +27,7 @@ def many_letters(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("report", ["multilayer_nodes"])
+@pytest.mark.parametrize("report", ["multilayer_nodes", "degree_distribution"])
 def test_letters_are_dealt_to_small_tasks(spark, many_letters, capsys, report):
     getattr(reports, report)(spark, many_letters).explain()
     assert "hashpartitioning(source#" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
