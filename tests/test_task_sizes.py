@@ -43,7 +43,7 @@ def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, t
     assert len(spark.read.parquet(str(tmp_path / "out/multilayer_edges")).inputFiles()) == 6
 
 
-@pytest.mark.parametrize("report", ["components_per_layer", "component_merge_by_combining"])
+@pytest.mark.parametrize("report", ["actor_components", "components_per_layer", "component_merge_by_combining"])
 def test_components_move_numbers(spark, monkeypatch, report):
     moved, stored = [], components.stored
     monkeypatch.setattr(components, "stored", lambda df: moved.append(dict(df.dtypes)) or stored(df))
