@@ -33,6 +33,11 @@ def test_letters_are_dealt_to_small_tasks(spark, many_letters, capsys, report):
     assert "hashpartitioning(source#" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
 
 
+@pytest.mark.parametrize("report", ["language_network_growth"])
+def test_growth_starts_from_small_tasks(spark, many_letters, report):
+    assert len(set(getattr(reports, report)(spark, many_letters).inputFiles())) == 6
+
+
 def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, tmp_path):
     people = spark.createDataFrame([("1", "A", 1, 1, 1)], "person string, sources string, out_degree bigint, "
                                    "in_degree bigint, num_correspondences bigint")
