@@ -59,7 +59,7 @@ def test_components_move_numbers(spark, monkeypatch, report):
     assert len(rounds) > 1 and all(t == {"hi": "bigint", "lo": "bigint"} for t in rounds)
 
 
-@pytest.mark.parametrize("report", ["duplicate_clusters", "merged_letters"])
+@pytest.mark.parametrize("report", ["duplicate_clusters", "merged_letters", "source_enrichment"])
 def test_cleaned_letters_are_read_once(spark, tmp_path, report):
     columns = ["evt", "datasource", "date", "date_type", "source", "target", "fonds", "year", "sending_place",
                "target_place", "language"]
