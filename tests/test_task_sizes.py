@@ -33,7 +33,7 @@ def test_letters_are_dealt_to_small_tasks(spark, many_letters, capsys, report):
     assert "hashpartitioning(source#" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
 
 
-@pytest.mark.parametrize("report", ["language_network_growth"])
+@pytest.mark.parametrize("report", ["approx_growth_quantiles", "language_network_growth"])
 def test_growth_starts_from_small_tasks(spark, many_letters, report):
     assert len(set(getattr(reports, report)(spark, many_letters).inputFiles())) == 6
 
