@@ -27,7 +27,8 @@ def many_letters(spark, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("report", ["node_degrees", "multilayer_nodes", "degree_distribution", "high_degree_nodes"])
+@pytest.mark.parametrize("report", ["node_degrees", "multilayer_nodes", "degree_distribution", "high_degree_nodes",
+                                    "high_degree_share"])
 def test_letters_are_dealt_to_small_tasks(spark, many_letters, capsys, report):
     getattr(reports, report)(spark, many_letters).explain()
     assert "hashpartitioning(source#" in (plan := capsys.readouterr().out) and ", 6), REPARTITION_BY_NUM" in plan
