@@ -3,9 +3,8 @@
 A word is held as a contiguous array of parts with the merge rank of each part and its neighbour.
 The smallest rank is looked for by scanning the array; that boundary is deleted and the ranks
 beside it are refreshed, until no pair can merge. This is fastest for the short words that texts
-consist of; a queue finds the smallest rank in unusually long ones. Every distinct word of a block of
-texts is merged once. Results are the same as those of the library that publishes the vocabulary
-format.
+consist of; a queue finds the smallest rank in unusually long ones. A word that comes again is
+rarely merged again. Results are the same as those of the library that publishes the vocabulary format.
 """
 
 from __future__ import annotations
@@ -21,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quiltgraph.llm.word_pieces import blocks, encode_block
+from quiltgraph.llm.word_pieces import PieceEncoder, blocks
 
 #: Splits a text into words before merging, as the vocabulary was made for.
 WORDS = regex.compile(
@@ -59,6 +58,8 @@ class Codec:
         self.token_bytes = pa.array([bytes_of.get(i) for i in range(max(bytes_of) + 1)], pa.binary())
         self.special_pattern = regex.compile("|".join(
             regex.escape(t) for t in sorted(special, key=len, reverse=True))) if special else None
+        self.pieces = PieceEncoder(lambda words: list(map(self.encode, words)),
+                                   [t.encode() for t in special])
 
     def merge_word(self, word: bytes) -> list[int]:
         """Token ids of one word."""
@@ -117,8 +118,7 @@ class Codec:
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         """The ids of each text as little-endian unsigned 32-bit integers."""
-        ids, starts = encode_block(texts, lambda words: list(map(self.encode, words)),
-                                   [t.encode() for t in self.special])
+        ids, starts = self.pieces.encode_block(texts)
         return pa.Array.from_buffers(pa.binary(), len(texts), [
             None, pa.py_buffer((starts * 4).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))])
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Iterator
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -26,7 +27,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from quiltgraph.llm.common import stored
-from quiltgraph.llm.word_pieces import blocks, encode_block
+from quiltgraph.llm.word_pieces import PieceEncoder, blocks
 from quiltgraph.session import new_output_dir
 
 MAGIC = b"DACIDS01"
@@ -139,6 +140,21 @@ class TokenFile:
         return int(self.ids(place, place + 1)[0])
 
 
+@lru_cache(maxsize=2)
+def piece_encoder(vocabulary: str) -> PieceEncoder:
+    """The tokenizer of a vocabulary file's text; a Python worker builds it once."""
+    # Other tasks use the other cores.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(vocabulary)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(pieces: list[str]) -> list[list[int]]:
+        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+
+    return PieceEncoder(encode, [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()])
+
+
 def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, text_col: str = "text",
                       id_col: str = "doc_id") -> DataFrame:
     """Encode whole texts and write their ids in ascending order of ``id_col``.
@@ -153,19 +169,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, text_col: s
     folder = new_output_dir(docs.sparkSession, "token-files")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Other tasks use the other cores.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(vocabulary)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        special = [t.content.encode() for t in tokenizer.get_added_tokens_decoder().values()]
+        pieces = piece_encoder(vocabulary)
         system, place = open_path(folder)
         system.create_dir(place, recursive=True)
         part = TaskContext.get().partitionId()
 
-        def encode(pieces: list[str]) -> list[list[int]]:
-            return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
-
         def finish(number: int, held: list) -> pa.RecordBatch:
             lengths = np.concatenate([n for _, n, _ in held])
             documents = pa.table({
@@ -180,7 +188,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, end_id: int, text_col: s
         for batch in batches:
             at = 0
             for texts in blocks(batch.column(1)):
-                ids, starts = encode_block(texts, encode, special)
+                ids, starts = pieces.encode_block(texts)
                 ids = np.insert(ids, starts[1:], end_id).astype(np.uint32)
                 held.append((batch.column(0).slice(at, len(texts)), np.diff(starts) + 1, ids))
                 at, size = at + len(texts), size + len(ids)

@@ -1,9 +1,9 @@
-"""Encode every distinct word of a batch of texts once.
+"""Encode the distinct words of many texts once.
 
 Texts are cut where no token of a byte-level vocabulary can reach across: before the space in front
 of a word, and between letters, digits and punctuation. The few distinct pieces are encoded, and the
-tokens of whole texts are put together from them in Arrow. Nothing is remembered between batches, so
-a worker's memory depends on the size of a block alone.
+tokens of whole texts are put together from them in Arrow. A worker remembers the tokens of pieces from
+one block of texts to the next, up to a fixed size, so its memory does not grow with the texts.
 """
 
 from __future__ import annotations
@@ -15,9 +15,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text that are encoded together; a longer text forms a block of its own.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 #: Distinct pieces handed to the encoder at once.
 PIECES = 20_000
+#: Bytes of pieces and their tokens that a worker remembers.
+REMEMBERED_BYTES = 24 << 20
 
 OTHER, LETTER, DIGIT, MARK, QUOTE, SPACE, BREAK, WIDE = range(8)
 
@@ -79,27 +81,53 @@ def blocks(texts: pa.Array) -> Iterator[pa.Array]:
         at = stop
 
 
-def encode_block(texts: pa.Array, encode: Callable[[list[str]], list], whole: Iterable[bytes] = ()
-                 ) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all texts in a row, and where each text's ids start (and the last one's end).
+class PieceEncoder:
+    """Encodes blocks of texts, and only those of their pieces that it does not remember.
 
-    ``encode`` turns a list of strings into a list of their token ids. A null text is empty.
+    ``encode`` turns a list of strings into a list of their token ids. Strings in ``whole``, such as
+    special tokens, stay in one piece.
     """
-    texts = pc.fill_null(texts, "")
-    _, offsets, data = texts.buffers()
-    starts = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
-    data = np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]]
-    starts = starts - starts[0]
-    if not len(data):
-        return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
-    at = cuts(data, starts, whole)
-    pieces = pa.StringArray.from_buffers(
-        len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
-    distinct = pieces.dictionary
-    known = pa.chunked_array([
-        pa.array(encode(distinct.slice(i, PIECES).to_pylist()), pa.list_(pa.uint32()))
-        for i in range(0, len(distinct), PIECES)]).combine_chunks()
-    lengths = pc.list_value_length(known).to_numpy()[pieces.indices.to_numpy()]
-    ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
-    ids = known.take(pieces.indices).flatten().to_numpy()
-    return ids, ends[np.searchsorted(at, starts)]
+
+    def __init__(self, encode: Callable[[list[str]], list], whole: Iterable[bytes] = ()):
+        self.encode, self.whole = encode, list(whole)
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+
+    def ids_of(self, pieces: pa.Array) -> pa.Array:
+        """A list of token ids for each of the distinct ``pieces``."""
+        places = pc.index_in(pieces, value_set=self.pieces)
+        unknown = places.is_null()
+        new = pieces.filter(unknown)
+        ids = pa.concat_arrays([self.ids, *(
+            pa.array(self.encode(new.slice(i, PIECES).to_pylist()), self.ids.type)
+            for i in range(0, len(new), PIECES))])
+        places = places.fill_null(0).to_numpy().copy()
+        places[unknown.to_numpy(zero_copy_only=False)] = np.arange(len(self.pieces), len(ids))
+        found = ids.take(pa.array(places))
+        # Without room for all, the latest block's pieces stay: they include the most frequent ones.
+        for kept in ((pa.concat_arrays([self.pieces, new]), ids), (pieces, found),
+                     (pieces[:0], found[:0])):
+            if sum(x.nbytes for x in kept) <= REMEMBERED_BYTES:
+                self.pieces, self.ids = kept
+                break
+        return found
+
+    def encode_block(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in a row, and where each text's ids start (and the last one's end).
+
+        A null text is empty.
+        """
+        texts = pc.fill_null(texts, "")
+        _, offsets, data = texts.buffers()
+        starts = np.frombuffer(offsets, np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(data or b"", np.uint8)[starts[0]:starts[-1]]
+        starts = starts - starts[0]
+        if not len(data):
+            return np.zeros(0, np.uint32), np.zeros(len(texts) + 1, np.int64)
+        at = cuts(data, starts, self.whole)
+        pieces = pa.StringArray.from_buffers(
+            len(at) - 1, pa.py_buffer(at.astype(np.int32)), pa.py_buffer(data)).dictionary_encode()
+        known = self.ids_of(pieces.dictionary)
+        lengths = pc.list_value_length(known).to_numpy()[pieces.indices.to_numpy()]
+        ends = np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
+        ids = known.take(pieces.indices).flatten().to_numpy()
+        return ids, ends[np.searchsorted(at, starts)]

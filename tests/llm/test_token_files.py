@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from quiltgraph.llm import token_files
+from quiltgraph.llm import token_files, word_pieces
 from quiltgraph.llm.queries import vocabulary
 from quiltgraph.llm.token_files import TokenFile, read_token_files, write_ids, write_token_files
 
@@ -66,3 +66,26 @@ def test_several_files_and_reads_per_task(monkeypatch, tmp_path):
 
 def test_empty_table(spark):
     assert read_token_files(write_token_files(spark.createDataFrame([], DOCS), vocabulary(), 2)).collect() == []
+
+
+def test_known_pieces_are_not_encoded_again(monkeypatch):
+    asked = []
+
+    def encode(pieces):
+        asked.extend(pieces)
+        return [[len(p), ord(p[-1])] for p in pieces]
+
+    def ids(text):
+        return encoder.encode_block(pa.array([text, None]))[0].tolist()
+
+    encoder = word_pieces.PieceEncoder(encode)
+    first = ids("one two one")
+    assert asked == ["one", " two", " one"]
+    assert ids("one three two") == first[:2] + [6, ord("e")] + first[2:4]
+    assert ids("one two one") == first
+    assert asked[3:] == [" three"]
+    monkeypatch.setattr(word_pieces, "REMEMBERED_BYTES", 60)
+    assert ids("four five") == [4, ord("r"), 5, ord("e")]
+    assert encoder.pieces.to_pylist() == ["four", " five"]
+    assert ids("six " * 3 + "y" * 100)[-2:] == [101, ord("y")]
+    assert encoder.pieces.to_pylist() == []
