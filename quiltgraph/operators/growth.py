@@ -15,16 +15,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quiltgraph.sources.tables import small_tasks
+
 DIRECTIONS = {"out": ("source", "target", "sender"), "in": ("target", "source", "receiver")}
 GROWTH_COLUMNS = ["actor", "source_rank", "prop", "num_correspondences", "type"]
 
 
 def _neighbours(graph: DataFrame, direction: str, actors: DataFrame | None) -> DataFrame:
-    """Distinct (actor, layer, neighbour), one for each edge of the multilayer graph."""
+    """Distinct (actor, layer, neighbour), one for each edge of the multilayer graph.
+
+    An actor's rows lie in one of many small tasks, so that what follows needs no other shuffle.
+    """
     me, other, _ = DIRECTIONS[direction]
-    rows = graph.select(F.col(me).alias("actor"), "layer", F.col(other).alias("nb"))
+    tasks = small_tasks(graph)
+    rows = graph.select(F.col(me).alias("actor"), "layer", F.col(other).alias("nb")).repartition(tasks, "actor")
     if actors is not None:
-        rows = rows.join(actors.select(F.col("node").alias("actor")), "actor", "left_semi")
+        chosen = actors.select(F.col("node").alias("actor")).repartition(tasks, "actor")
+        rows = rows.join(chosen, "actor", "left_semi")
     return rows
 
 

@@ -1,11 +1,12 @@
 """Tasks stay small and steps move little, however large the tables are."""
 
 import os
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
-from quiltgraph.operators import communities, components, merging
+from quiltgraph.operators import communities, components, growth, merging
 from quiltgraph.params import DAY, NODE_COLUMNS
 from quiltgraph.plans import pipeline, reports
 from quiltgraph.streaming.documents import DOC_SCHEMA, stream_fetch_monitor, stream_layer_letter_counts
@@ -39,6 +40,14 @@ def test_growth_starts_from_small_tasks(spark, many_letters, report):
     assert len(set(getattr(reports, report)(spark, many_letters).inputFiles())) == 6
 
 
+def test_growth_keeps_actors_in_small_tasks(spark, many_letters, capsys):
+    graph = spark.read.parquet(f"{many_letters}/letter_rows.parquet").withColumnRenamed("datasource", "layer")
+    growth.growth(graph, "out", graph.select(F.col("source").alias("node"))).explain()
+    dealt = re.findall(r"Exchange (?:hash|range|Single|Round)\w+\(?(\w*).*?(\w+), \[plan_id", capsys.readouterr().out)
+    assert dealt and {by for by, _ in dealt} <= {"actor", "source"}
+    assert {origin for _, origin in dealt} == {"REPARTITION_BY_NUM"}
+
+
 def test_connectivity_reports_deal_letters_to_small_tasks(spark, many_letters, tmp_path):
     people = spark.createDataFrame([("1", "A", 1, 1, 1)], "person string, sources string, out_degree bigint, "
                                    "in_degree bigint, num_correspondences bigint")
