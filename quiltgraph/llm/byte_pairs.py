@@ -20,6 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quiltgraph.llm.common import releasing
 from quiltgraph.llm.word_pieces import PieceEncoder, blocks
 
 #: Splits a text into words before merging, as the vocabulary was made for.
@@ -152,6 +153,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
     no tokens. With ``decoded_col``, the text that these tokens decode to is added too, in the same
     pass. Columns of these names in ``docs`` are replaced.
     """
+    @releasing
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
         for texts in batches:
@@ -172,6 +174,7 @@ def encode_texts(docs: DataFrame, vocabulary: str, text_col: str = "text",
 
 def decode_tokens(encoded: DataFrame, vocabulary: str, out_col: str = "decoded") -> DataFrame:
     """Add ``out_col``: the text that ``tokens`` stand for; empty for null."""
+    @releasing
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(vocabulary)
         for tokens in batches:

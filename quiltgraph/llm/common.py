@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from functools import wraps
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,18 @@ def text_bytes(text: Column) -> Column:
     return F.coalesce(F.octet_length(text), F.lit(0)).cast("long")
 
 
+def releasing(work: Callable[[Iterator[pa.Array]], Iterator[pa.Array]]) -> Callable:
+    """Let a task's function over batches give back the memory that Arrow keeps for later batches.
+
+    A Python worker waits for its next task for a while, and would hold that memory beside other steps.
+    """
+    @wraps(work)
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+    return run
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet into a new folder beside the checkpoints and read it back.
 

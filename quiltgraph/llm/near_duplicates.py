@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quiltgraph.llm.common import stored
+from quiltgraph.llm.common import releasing, stored
 from quiltgraph.llm.hashing import ODD, mix, word_hashes
 from quiltgraph.operators.components import connected_components
 
@@ -80,6 +80,7 @@ def band_hashes(slots: np.ndarray) -> np.ndarray:
     return mix(rows.sum(1, dtype=np.uint64) + np.arange(BANDS, dtype=np.uint64) * ODD[20])
 
 
+@releasing
 def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Set size, an identity of the set, and the band hashes of each text."""
     shape = pa.struct([("n", pa.int64()), ("node", pa.int64()), ("bands", pa.list_(pa.int64()))])
@@ -98,6 +99,7 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             fields=list(shape))
 
 
+@releasing
 def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for texts in batches:
         yield pa.array([shingles(t.as_py()).view(np.int64) for t in texts], pa.list_(pa.int64()))

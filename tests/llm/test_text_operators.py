@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 
 from quiltgraph.llm import passages
 from quiltgraph.llm.byte_pairs import Codec, decode_tokens, encode_texts
+from quiltgraph.llm.common import releasing
 from quiltgraph.llm.near_duplicates import group_texts, overlaps
 from quiltgraph.llm.nearest import nearest
 from quiltgraph.llm.passages import remove_repeated
@@ -288,3 +289,20 @@ def test_neighbours_in_a_small_table(spark, n):
         got[r.query_id].append(r.vec_id)
     assert got == {q: np.argsort(((points - points[q]) ** 2).sum(1))[1:11].tolist()
                    for q in range(n)}
+
+
+def test_finished_tasks_give_memory_back(monkeypatch):
+    steps, pool = [], pa.default_memory_pool()
+
+    class Pool:
+        def release_unused(self):
+            steps.append("released")
+            pool.release_unused()
+
+    def work(batches):
+        yield from batches
+        steps.append("done")
+
+    monkeypatch.setattr(pa, "default_memory_pool", Pool)
+    assert list(releasing(work)(iter([1, 2]))) == [1, 2]
+    assert steps == ["done", "released"]
