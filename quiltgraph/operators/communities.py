@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quiltgraph.operators.components import connected_components
-from quiltgraph.operators.numbering import dealt_by, numbered_links
+from quiltgraph.operators.numbering import dealt_by, numbered_links, stored
 from quiltgraph.session import new_output_dir
 
 #: Steps of the last round, in which single actors move.
@@ -118,8 +118,8 @@ def merged_graph(links: DataFrame, members: DataFrame, drawn: DataFrame) -> tupl
 def split_apart(links: DataFrame, members: DataFrame) -> DataFrame:
     """Make every connected part of a community a community, named after its smallest node."""
     home = members.select("node", "community")
-    inside = (links.filter("u < v").join(home.toDF("u", "cu"), "u").join(home.toDF("v", "cv"), "v")
-              .filter("cu = cv").select("u", "v"))
+    inside = stored(links.filter("u < v").join(home.toDF("u", "cu"), "u").join(home.toDF("v", "cv"), "v")
+                    .filter("cu = cv").select("u", "v"))
     parts = connected_components(inside, home.select("node"))
     return members.drop("community").join(parts.select("node", F.col("component").alias("community")), "node")
 

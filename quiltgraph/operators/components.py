@@ -10,7 +10,8 @@ The rounds move every link again and again, so nodes with long ids get numbers f
 (``keys``) are solved at once: a node has a number of its own in each graph.
 
 Joins look up a table with one row per node or component. It is the one that is held in memory, so the
-many rows of a large component pass by without being sorted.
+many rows of a large component pass by without being sorted. Tables are dealt to as many tasks as their size
+needs, so that this table stays small in each.
 
 Node ids compare as Spark strings, which is code point order.
 """
@@ -26,23 +27,28 @@ from quiltgraph.sources.tables import small_tasks
 NUMBERS = ("tinyint", "smallint", "int", "bigint")
 
 
+def _dealt(edges: DataFrame, tasks: int) -> DataFrame:
+    """The distinct edges, dealt by their upper node."""
+    return edges.repartition(tasks, "hi").distinct()
+
+
 def _min_lower(edges: DataFrame) -> DataFrame:
     """Per node ``hi``: the smallest neighbour below it."""
     return edges.groupBy("hi").agg(F.min("lo").alias("m"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node to the smallest node of the neighbourhood of each smaller neighbour."""
-    below = _min_lower(edges).withColumnRenamed("hi", "lo").hint("shuffle_hash")
-    return edges.join(below, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")).distinct()
+    below = _min_lower(edges.repartition(tasks, "hi")).withColumnRenamed("hi", "lo").hint("shuffle_hash")
+    return _dealt(edges.join(below, "lo", "left").select("hi", F.coalesce("m", "lo").alias("lo")), tasks)
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, tasks: int) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
-    m = _min_lower(edges)
-    moved = (edges.join(m.hint("shuffle_hash"), "hi").filter("lo != m")
-             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
-    return moved.unionByName(m.select("hi", F.col("m").alias("lo"))).distinct()
+    known = edges.join(_min_lower(edges).hint("shuffle_hash"), "hi")
+    # A node has one edge to its smallest neighbour: that one stays, the others move to their lower ends.
+    upper = F.when(F.col("lo") == F.col("m"), F.col("hi")).otherwise(F.col("lo"))
+    return _dealt(known.select(upper.alias("hi"), F.col("m").alias("lo")), tasks)
 
 
 def _is_star_forest(edges: DataFrame) -> bool:
@@ -55,12 +61,15 @@ def _is_star_forest(edges: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
-def smallest_connected(links: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``(node, centre)``: the smallest node connected to each node that is not the smallest itself."""
-    edges = stored(links.filter(F.col("u") != F.col("v"))
-                   .select(F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")).distinct())
+def smallest_connected(links: DataFrame, tasks: int, max_rounds: int = 100) -> DataFrame:
+    """``(node, centre)``: the smallest node connected to each node that is not the smallest itself.
+
+    Each step deals its edges to so many ``tasks``.
+    """
+    edges = stored(_dealt(links.filter(F.col("u") != F.col("v")).select(
+        F.greatest("u", "v").alias("hi"), F.least("u", "v").alias("lo")), tasks))
     for _ in range(max_rounds):
-        edges = stored(_small_star(_large_star(edges)))
+        edges = stored(_small_star(_large_star(edges, tasks), tasks))
         if _is_star_forest(edges):
             return edges.select(F.col("hi").alias("node"), F.col("lo").alias("centre"))
     raise RuntimeError("connected components did not converge")
@@ -84,9 +93,10 @@ def connected_components(links: DataFrame, nodes: DataFrame, keys: list[str] | N
     ``(*keys, node, component, size)``. Both are read more than once, so pass stored tables.
     """
     keys = list(keys or [])
+    link_tasks = small_tasks(links, rows=500_000)
     if not keys and dict(nodes.dtypes)["node"] in NUMBERS:
         names = nodes.select("node").distinct().withColumn("id", F.col("node"))
-        leaf = smallest_connected(links, max_rounds).withColumnRenamed("node", "id")
+        leaf = smallest_connected(links, link_tasks, max_rounds).withColumnRenamed("node", "id")
     else:
         def name(node: str) -> Column:
             # Structs compare field by field with null equal to null, so a graph's key may be null.
@@ -96,7 +106,7 @@ def connected_components(links: DataFrame, nodes: DataFrame, keys: list[str] | N
         names = stored(nodes.select(name("node").alias("name")).repartition(tasks, "name").distinct()
                        .withColumn("id", F.monotonically_increasing_id()))
         linked = links.filter(F.col("u") != F.col("v")).select(name("u").alias("u"), name("v").alias("v"))
-        leaf = smallest_connected(_by_number(linked, names, tasks), max_rounds)
+        leaf = smallest_connected(_by_number(linked, names, tasks), link_tasks, max_rounds)
         leaf = leaf.withColumnRenamed("node", "id").repartition(tasks, "id")
         names = names.select("name.*", "id").repartition(tasks, "id")
     found = names.join(leaf.hint("shuffle_hash"), "id", "left").select(

@@ -69,6 +69,16 @@ def test_components_move_numbers(spark, monkeypatch, report):
     assert len(rounds) > 1 and all(t == {"hi": "bigint", "lo": "bigint"} for t in rounds)
 
 
+def test_components_keep_links_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "small_tasks", lambda df, rows=0: 7)
+    links = spark.range(1, 1000).select(F.col("id").alias("u"), (F.col("id") - F.col("id") % 10).alias("v"))
+    written, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: written.append(stored(df)) or written[-1])
+    found = components.connected_components(links, links.select(F.explode(F.array("u", "v")).alias("node")))
+    assert found.filter("component != node - node % 10 or size != 10").count() == 0
+    assert {len(edges.inputFiles()) for edges in written} == {7}
+
+
 @pytest.mark.parametrize("report", ["duplicate_clusters", "merged_letters", "source_enrichment"])
 def test_cleaned_letters_are_read_once(spark, tmp_path, report):
     columns = ["evt", "datasource", "date", "date_type", "source", "target", "fonds", "year", "sending_place",
