@@ -79,6 +79,15 @@ def test_components_keep_links_in_small_tasks(spark, monkeypatch):
     assert {len(edges.inputFiles()) for edges in written} == {7}
 
 
+def test_actors_are_linked_in_small_tasks(spark, monkeypatch):
+    monkeypatch.setattr(components, "small_tasks", lambda df, rows=0: 7)
+    graph = spark.range(1, 1000).selectExpr("string(id) source", "string(id % 10) target", "'A' layer", "1L weight")
+    written, stored = [], components.stored
+    monkeypatch.setattr(components, "stored", lambda df: written.append(stored(df)) or written[-1])
+    assert components.actor_components(graph).select("component", "size").distinct().count() == 10
+    assert {len(edges.inputFiles()) for edges in written if "hi" in edges.columns} == {7}
+
+
 @pytest.mark.parametrize("report", ["duplicate_clusters", "merged_letters", "source_enrichment"])
 def test_cleaned_letters_are_read_once(spark, tmp_path, report):
     columns = ["evt", "datasource", "date", "date_type", "source", "target", "fonds", "year", "sending_place",
