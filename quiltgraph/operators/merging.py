@@ -44,7 +44,7 @@ def duplicate_clusters(edges_clean: DataFrame) -> DataFrame:
     ``n_layers`` counts the layers of all rows of the cluster's letters, dated or not.
     """
     edges_clean = stored(edges_clean.select("evt", "datasource", "date_type", *GROUP_KEY))
-    clusters = letter_clusters(precision_rows(edges_clean))
+    clusters = stored(letter_clusters(precision_rows(edges_clean)))
     held = edges_clean.select("evt", "datasource").distinct().join(clusters, "evt")
     layers = held.groupBy("cluster").agg(F.count_distinct("datasource").alias("n_layers"))
     return clusters.join(layers, "cluster").select("evt", "cluster", "n_letters", "n_layers")

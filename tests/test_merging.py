@@ -70,3 +70,10 @@ def test_empty_table(spark):
     for report in (merging.duplicate_clusters, merging.merged_letters, merging.source_enrichment,
                    merging.duplicate_conflicts, merging.source_date_agreement):
         assert report(none).collect() == []
+
+
+def test_clusters_are_found_once(edges, monkeypatch):
+    kept, stored = [], merging.stored
+    monkeypatch.setattr(merging, "stored", lambda df: kept.append(df.columns) or stored(df))
+    assert merging.duplicate_clusters(edges).count() == 5
+    assert ["evt", "cluster", "n_letters"] in kept
